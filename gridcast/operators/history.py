@@ -113,7 +113,9 @@ def starts_since_win(starts: DataFrame, never: int = NEVER_WON) -> DataFrame:
     )
 
 
-def circuit_history(starts: DataFrame, seasons_back: int = 3) -> DataFrame:
+def circuit_history(
+    starts: DataFrame, seasons_back: int = 3, tie_break: str | None = None
+) -> DataFrame:
     """Best and mean finish at this circuit over earlier starts with
     ``year >= this year - seasons_back``, earlier rounds of this year included.
 
@@ -122,9 +124,10 @@ def circuit_history(starts: DataFrame, seasons_back: int = 3) -> DataFrame:
     """
     key = [*DRIVER, "circuit"]
     w_years = Window.partitionBy(*key).orderBy("year").rangeBetween(-seasons_back, -1)
+    order = ["round"] + ([tie_break] if tie_break else [])
     w_season = (
         Window.partitionBy(*key, "year")
-        .orderBy("round")
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     pos = F.col("position")
@@ -202,19 +205,25 @@ def _season_opened(contributions: DataFrame) -> DataFrame:
 
 
 def driver_standings(
-    starts: DataFrame, first_round_pos: int = 10, new_driver_pos: int = 20
+    starts: DataFrame,
+    first_round_pos: int = 10,
+    new_driver_pos: int = 20,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
     """Drivers' points and position going into each start.
 
     At the first round of a season every driver gets ``first_round_pos`` and
     0 points; a driver with no earlier start that season ``new_driver_pos``.
+    With ``targets`` (entrants of races to come, or chosen races) the
+    standings are those before each target race, from ``starts`` only.
     """
+    targets = starts if targets is None else targets
     contrib = starts.select(*RACE, "driver_abbr", "points")
-    table = standings_before(contrib, starts.select(*RACE).distinct(), "driver_abbr")
+    table = standings_before(contrib, targets.select(*RACE).distinct(), "driver_abbr")
     opened = _season_opened(contrib)
     is_first = F.col("_season_first").isNull() | (F.col("round") <= F.col("_season_first"))
     return (
-        starts.join(table, RACE + ["driver_abbr"], "left")
+        targets.join(table, RACE + ["driver_abbr"], "left")
         .join(opened, ["series_id", "year"], "left")
         .withColumns(
             {
@@ -288,3 +297,85 @@ def first_team_standings(starts: DataFrame, targets: DataFrame) -> DataFrame:
         F.col("champ_points").alias("constructor_champ_points"),
         F.col("champ_pos").cast("int").alias("constructor_champ_pos"),
     )
+
+
+# ------------------------------------------------------------- as-of history
+
+
+def history_as_of(
+    history: DataFrame,
+    targets: DataFrame,
+    *,
+    last_finishes: int = 3,
+    last_wins: int = 5,
+    last_wet: int = 10,
+    seasons_back: int = 3,
+    never: int = NEVER_WON,
+) -> DataFrame:
+    """Driver history of each target entrant as it stood strictly before the
+    target race, for many target races at once.
+
+    ``history``: starts with ``position``, ``points``, ``circuit``, ``is_wet``.
+    ``targets``: ``series_id, year, round, driver_abbr, circuit``.
+
+    The state after each history start (rolling means, last win, season
+    tally, wet form) is computed on history alone; targets are then merged
+    into each driver's sequence, sorting before a history row of the same
+    race, and take the last state before them. Targets therefore never take
+    frame places from each other, and a finished target race never sees its
+    own result.
+    """
+    win = win_flag()
+    wet = F.coalesce(F.col("is_wet"), F.lit(0)) == 1
+    w_wet = Window.partitionBy(*DRIVER, wet).orderBy("year", "round").rowsBetween(-(last_wet - 1), 0)
+    w_season = (
+        Window.partitionBy(*DRIVER, "year").orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    upto = W_DRV.rowsBetween(Window.unboundedPreceding, 0)
+    h = history.withColumns(
+        {
+            "_a": F.avg("position").over(W_DRV.rowsBetween(-(last_finishes - 1), 0)),
+            "_w": F.avg(win).over(W_DRV.rowsBetween(-(last_wins - 1), 0)),
+            "_n": F.row_number().over(W_DRV),
+            "_sw": F.sum(win).over(w_season),
+            "_sn": F.count(F.lit(1)).over(w_season),
+            "_wet_after": F.when(wet, F.avg(win).over(w_wet)),
+        }
+    ).withColumn("_lw", F.max(F.when(F.col("position") == 1, F.col("_n"))).over(upto))
+    state = F.struct(
+        F.col("_a").alias("a"), F.col("_w").alias("w"), F.col("_n").alias("n"),
+        F.col("_lw").alias("lw"), F.col("year").alias("y"), F.col("_sw").alias("sw"),
+        F.col("_sn").alias("sn"),
+    )
+    h_rows = h.select(*RACE, "driver_abbr", "circuit", "position", state.alias("_state"), "_wet_after", F.lit(1).alias("_kind"))
+    t_rows = targets.select(
+        *RACE, "driver_abbr", "circuit",
+        F.lit(None).cast("double").alias("position"),
+        F.lit(None).cast(h_rows.schema["_state"].dataType).alias("_state"),
+        F.lit(None).cast("double").alias("_wet_after"),
+        F.lit(0).alias("_kind"),
+    )
+    before = Window.partitionBy(*DRIVER).orderBy("year", "round", "_kind").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    merged = t_rows.unionByName(h_rows).withColumns(
+        {
+            "_prev": F.last("_state", ignorenulls=True).over(before),
+            "_prev_wet": F.last("_wet_after", ignorenulls=True).over(before),
+        }
+    )
+    merged = circuit_history(merged, seasons_back, tie_break="_kind")
+    p = F.col("_prev")
+    return merged.where(F.col("_kind") == 0).select(
+        *RACE,
+        "driver_abbr",
+        p["a"].alias("driver_avg_finish_l3"),
+        p["w"].alias("driver_win_rate_l5"),
+        F.coalesce(F.col("_prev_wet"), F.lit(0.0)).alias("driver_wet_win_rate"),
+        F.when(p["y"] == F.col("year"), p["sw"] / p["sn"]).otherwise(0.0).alias(
+            "driver_current_season_win_rate"
+        ),
+        F.coalesce(p["n"] - p["lw"], F.lit(never)).cast("int").alias("driver_races_since_last_win"),
+        "driver_best_finish_circuit",
+        "driver_avg_finish_circuit",
+    )

@@ -4,10 +4,6 @@ Every table is read with an explicit ``StructType`` (no inference), NaN in
 double columns becomes null at ingest, and exact redeliveries are dropped by
 the table's natural key (rows that agree on the key are copies, so keeping one
 per key is the same as ``DISTINCT`` but shuffles only the key hash).
-
-The large fact tables (laps, weather) are hash-partitioned by race once, so
-that their de-duplication, per-session windows and per-driver aggregates all
-reuse a single exchange.
 """
 
 from __future__ import annotations
@@ -144,10 +140,6 @@ KEYS: dict[str, list[str] | None] = {
     "proba_snapshots": RACE,
 }
 
-# Fact tables whose whole pipeline runs per race: partition once by race.
-_PER_RACE_FACTS = {"laps", "weather", "circuit_markers"}
-
-
 def read_landed(
     spark: SparkSession,
     base: str,
@@ -166,8 +158,6 @@ def read_landed(
     if doubles:
         df = df.withColumns({c: nan_to_null(c) for c in doubles})
     if dedupe and KEYS[name]:
-        if name in _PER_RACE_FACTS:
-            df = df.repartition(*RACE)
         df = df.dropDuplicates(KEYS[name])
     return df
 
