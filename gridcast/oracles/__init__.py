@@ -1,0 +1,8 @@
+"""DuckDB statements of what the queries return, used to test them.
+
+Each statement runs over the raw landed tables registered as views under
+their own names, so it repeats the ingest rules (exact redeliveries once,
+NaN as null) in SQL of its own.
+"""
+
+ORACLES: dict[str, str] = {}

@@ -26,3 +26,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used location under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/gridcast/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared checkpoint folder (it survives the loss of an executor)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -6,6 +6,7 @@ through the Hadoop FileSystem of the Spark session.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,14 @@ SUCCESS = "_SUCCESS"
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
@@ -32,14 +33,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
 def write_text_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -120,3 +121,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+def fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification
+    times) and ``extra``: equal digests mean unchanged inputs."""
+    h = hashlib.sha1(extra.encode("utf-8"))
+    for path in paths:
+        fs, p = hadoop_fs(spark, path)
+        if not fs.exists(p):
+            h.update(f"{path}:absent".encode())
+            continue
+        it = fs.listFiles(p, True)
+        items = []
+        while it.hasNext():
+            s = it.next()
+            items.append(f"{s.getPath().toString()}:{s.getLen()}:{s.getModificationTime()}")
+        for item in sorted(items):
+            h.update(item.encode("utf-8"))
+    return h.hexdigest()[:20]
