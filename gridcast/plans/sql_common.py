@@ -21,7 +21,7 @@ def seconds(col: str) -> str:
 
 def nn(col: str) -> str:
     """NaN as null."""
-    return f"(CASE WHEN isnan({col}) THEN NULL ELSE {col} END)"
+    return f"(CASE WHEN isnan({col}) OR lower(CAST({col} AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE {col} END)"
 
 
 SR = f"""sr AS (
