@@ -21,14 +21,11 @@ def export_text(df: DataFrame) -> DataFrame:
     )
 
 
+_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def _write(df: DataFrame, path: str) -> None:
-    (
-        export_text(df)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .csv(path)
-    )
+    export_text(df).write.mode("overwrite").options(**_TEXT).csv(path)
 
 
 def publish_exports(
@@ -57,8 +54,8 @@ def publish_exports(
 def read_export(spark: SparkSession, root: str, name: str) -> DataFrame:
     """An export read back as text columns ('' stays '', never null)."""
     path = f"{root}/{name}"
-    header = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    header = spark.read.options(**_TEXT).csv(path).columns
     schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    df = spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    df = spark.read.schema(schema).options(**_TEXT).csv(path)
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in header])
 

@@ -97,13 +97,22 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(self.path(v))
 
 
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite ``path`` with a headed CSV copy of ``df``.
+# Text layout of CSV copies: a header row, quotes doubled (RFC 4180), null
+# written as \N so that it stays apart from an empty string (""), and
+# leading or trailing blanks kept as they are.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
-    Quotes are doubled (RFC 4180); a null is an empty field and an empty
-    string a quoted empty field, so both survive a round trip.
-    """
-    w = df.write.mode("overwrite").option("header", True).option("escape", '"')
+
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Overwrite ``path`` with a headed CSV copy of ``df`` that reads back
+    unchanged: nulls, empty strings, commas, quotes, accents and blanks."""
+    w = df.write.mode("overwrite").options(**CSV_OPTIONS)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
@@ -114,13 +123,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     empty table with the same columns. Other read errors propagate."""
     if not path_exists(spark, path):
         return empty_frame(spark, schema)
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
 
 
 def fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
