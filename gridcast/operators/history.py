@@ -19,8 +19,14 @@ from pyspark.sql import functions as F
 from gridcast import RACE
 
 DRIVER = ["series_id", "driver_abbr"]
-W_DRV = Window.partitionBy(*DRIVER).orderBy("year", "round")
-PAST = W_DRV.rowsBetween(Window.unboundedPreceding, -1)
+def w_drv() -> Window:
+    """Each driver's starts in (year, round) order, across seasons."""
+    return Window.partitionBy(*DRIVER).orderBy("year", "round")
+
+
+def past() -> Window:
+    """All of the driver's strictly earlier starts."""
+    return w_drv().rowsBetween(Window.unboundedPreceding, -1)
 
 NEVER_WON = 50
 
@@ -33,14 +39,14 @@ def win_flag() -> Column:
 def rolling_avg_finish(starts: DataFrame, n: int = 3) -> DataFrame:
     """Mean of the non-null finishes among the previous ``n`` starts."""
     return starts.withColumn(
-        "driver_avg_finish_l3", F.avg("position").over(W_DRV.rowsBetween(-n, -1))
+        "driver_avg_finish_l3", F.avg("position").over(w_drv().rowsBetween(-n, -1))
     )
 
 
 def rolling_win_rate(starts: DataFrame, n: int = 5) -> DataFrame:
     """Share of wins in the previous ``n`` starts; null at the first start."""
     return starts.withColumn(
-        "driver_win_rate_l5", F.avg(win_flag()).over(W_DRV.rowsBetween(-n, -1))
+        "driver_win_rate_l5", F.avg(win_flag()).over(w_drv().rowsBetween(-n, -1))
     )
 
 
@@ -49,7 +55,7 @@ def wet_win_share(starts: DataFrame, n: int = 10) -> DataFrame:
     weather) that were wet and won."""
     wet_win = win_flag() * F.coalesce(F.col("is_wet"), F.lit(0))
     return starts.withColumn(
-        "wet_win_share", F.avg(wet_win).over(W_DRV.rowsBetween(-n, -1))
+        "wet_win_share", F.avg(wet_win).over(w_drv().rowsBetween(-n, -1))
     )
 
 
@@ -71,7 +77,7 @@ def wet_win_rate(starts: DataFrame, n: int = 10) -> DataFrame:
         starts.withColumn("_wet_after", after)
         .withColumn(
             "driver_wet_win_rate",
-            F.coalesce(F.last("_wet_after", ignorenulls=True).over(PAST), F.lit(0.0)),
+            F.coalesce(F.last("_wet_after", ignorenulls=True).over(past()), F.lit(0.0)),
         )
         .drop("_wet_after")
     )
@@ -96,12 +102,12 @@ def starts_since_win(starts: DataFrame, never: int = NEVER_WON) -> DataFrame:
     0 straight after a win; ``never`` (50) when no earlier start is a win.
     Not capped: 60 winless starts after a win give 60.
     """
-    n = F.row_number().over(W_DRV)
+    n = F.row_number().over(w_drv())
     return (
         starts.withColumn("_n", n)
         .withColumn(
             "_last_win",
-            F.max(F.when(F.col("position") == 1, F.col("_n"))).over(PAST),
+            F.max(F.when(F.col("position") == 1, F.col("_n"))).over(past()),
         )
         .withColumn(
             "driver_races_since_last_win",
@@ -331,12 +337,12 @@ def history_as_of(
     w_season = (
         Window.partitionBy(*DRIVER, "year").orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
     )
-    upto = W_DRV.rowsBetween(Window.unboundedPreceding, 0)
+    upto = w_drv().rowsBetween(Window.unboundedPreceding, 0)
     h = history.withColumns(
         {
-            "_a": F.avg("position").over(W_DRV.rowsBetween(-(last_finishes - 1), 0)),
-            "_w": F.avg(win).over(W_DRV.rowsBetween(-(last_wins - 1), 0)),
-            "_n": F.row_number().over(W_DRV),
+            "_a": F.avg("position").over(w_drv().rowsBetween(-(last_finishes - 1), 0)),
+            "_w": F.avg(win).over(w_drv().rowsBetween(-(last_wins - 1), 0)),
+            "_n": F.row_number().over(w_drv()),
             "_sw": F.sum(win).over(w_season),
             "_sn": F.count(F.lit(1)).over(w_season),
             "_wet_after": F.when(wet, F.avg(win).over(w_wet)),

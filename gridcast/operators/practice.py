@@ -19,7 +19,8 @@ from gridcast.functions.scalars import duration_seconds
 PRACTICE = ["FP1", "FP2", "FP3"]
 # Dry compounds that count as representative running in FP2 and FP3.
 DRY_COMPOUNDS = ["SOFT", "MEDIUM", "HARD"]
-W_SESSION = Window.partitionBy(*RACE, "session")
+def w_session() -> Window:
+    return Window.partitionBy(*RACE, "session")
 LAP_KEY = RACE + ["session", "driver_abbr", "lap_number"]
 
 
@@ -51,7 +52,7 @@ def clean_laps(laps: DataFrame) -> DataFrame:
     strict = no_pit & F.coalesce(F.col("is_accurate"), F.lit(True)) & tyre_ok
     return (
         d.withColumns({"_strict": strict, "_no_pit": no_pit})
-        .withColumn("_any_strict", F.max(F.col("_strict").cast("int")).over(W_SESSION) == 1)
+        .withColumn("_any_strict", F.max(F.col("_strict").cast("int")).over(w_session()) == 1)
         .where(F.col("_strict") | (F.col("_no_pit") & ~F.col("_any_strict")))
         .select(*LAP_KEY, "lap_time_s")
     )
@@ -61,7 +62,7 @@ def lap_outlier_cut(kept: DataFrame, ratio: float = 1.10) -> DataFrame:
     """Drop untimed laps, then keep laps within ``ratio`` x the session's best."""
     timed = kept.where(F.col("lap_time_s").isNotNull())
     return (
-        timed.withColumn("_fastest", F.min("lap_time_s").over(W_SESSION))
+        timed.withColumn("_fastest", F.min("lap_time_s").over(w_session()))
         .where(F.col("lap_time_s") <= F.col("_fastest") * F.lit(ratio))
         .drop("_fastest")
     )
@@ -87,7 +88,7 @@ def best_lap_pace(cut: DataFrame, sessions: tuple[str, ...] = ("FP1", "FP3")) ->
         .groupBy(*RACE, "session", "driver_abbr")
         .agg(F.min("lap_time_s").alias("best_s"))
     )
-    return best.withColumn("gap_s", F.col("best_s") - F.min("best_s").over(W_SESSION))
+    return best.withColumn("gap_s", F.col("best_s") - F.min("best_s").over(w_session()))
 
 
 def practice_pace(cut: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from gridcast import RACE
 from gridcast.functions.scalars import apply_temperature as temperature_scale
 
 MODELS = ["gbt", "mlp"]
-W_RACE_MODEL = Window.partitionBy(*RACE, "model")
+def w_race_model() -> Window:
+    return Window.partitionBy(*RACE, "model")
 
 
 def apply_temperature(scores: DataFrame, temperature: float | DataFrame = 2.0) -> DataFrame:
@@ -35,7 +36,7 @@ def apply_temperature(scores: DataFrame, temperature: float | DataFrame = 2.0) -
 def normalize_probs(calibrated: DataFrame, column: str = "calibrated") -> DataFrame:
     """``win_prob`` = p / sum of non-null p in the race and model, when that
     sum is positive; otherwise p unchanged. Not a softmax."""
-    total = F.sum(column).over(W_RACE_MODEL)
+    total = F.sum(column).over(w_race_model())
     return calibrated.withColumn(
         "win_prob", F.when(total > 0, F.col(column) / total).otherwise(F.col(column))
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from gridcast import RACE
 from gridcast.functions.scalars import best_quali_time, duration_seconds
 
-W_RACE = Window.partitionBy(*RACE)
+def w_race() -> Window:
+    return Window.partitionBy(*RACE)
 
 
 def completed_events(schedule: DataFrame, results: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def race_winner(race_rows: DataFrame) -> DataFrame:
     return race_rows.withColumns(
         {
             "is_winner": F.when(F.col("position") == 1, 1).otherwise(0),
-            "winner": F.min(first).over(W_RACE)["driver_abbr"],
+            "winner": F.min(first).over(w_race())["driver_abbr"],
         }
     )
 
@@ -113,7 +114,7 @@ def pole_gap(quali_rows: DataFrame) -> DataFrame:
     )
     return q.withColumn(
         "quali_gap_to_pole_s",
-        F.col("best_quali_time") - F.min("best_quali_time").over(W_RACE),
+        F.col("best_quali_time") - F.min("best_quali_time").over(w_race()),
     )
 
 
@@ -144,7 +145,7 @@ def impute_grid(quali_rows: DataFrame) -> DataFrame:
     unplaced = Window.partitionBy(*RACE, F.col("position").isNull()).orderBy(
         "entry_order", "driver_abbr"
     )
-    base = F.coalesce(F.max("position").over(W_RACE), F.lit(0.0))
+    base = F.coalesce(F.max("position").over(w_race()), F.lit(0.0))
     return quali_rows.withColumn(
         "grid_position",
         F.coalesce(F.col("position"), base + F.row_number().over(unplaced)),
@@ -153,7 +154,7 @@ def impute_grid(quali_rows: DataFrame) -> DataFrame:
 
 def impute_gap(gaps: DataFrame, penalty_s: float = 5.0) -> DataFrame:
     """Live pole gap: a missing gap becomes the race's worst gap + 5 s."""
-    worst = F.coalesce(F.max("quali_gap_to_pole_s").over(W_RACE), F.lit(0.0))
+    worst = F.coalesce(F.max("quali_gap_to_pole_s").over(w_race()), F.lit(0.0))
     return gaps.withColumn(
         "quali_gap_to_pole_s",
         F.coalesce(F.col("quali_gap_to_pole_s"), worst + F.lit(float(penalty_s))),
