@@ -143,3 +143,21 @@ def fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
         for item in sorted(items):
             h.update(item.encode("utf-8"))
     return h.hexdigest()[:20]
+
+
+def read_text_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small marker file (read directly: Spark's readers skip
+    files whose names start with an underscore)."""
+    fs, p = hadoop_fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()

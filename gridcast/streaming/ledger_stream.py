@@ -17,7 +17,7 @@ from gridcast.operators.ledger import PICK_CELLS, SETTLEMENT_CELLS
 from gridcast.plans.ledger import read_ledger
 from gridcast.schemas import LEDGER_COLUMNS
 from gridcast.session import scratch_path
-from gridcast.sources.tables import VersionedTable, path_exists, write_text_marker
+from gridcast.sources.tables import VersionedTable, path_exists, read_text_marker, write_text_marker
 from gridcast.streaming.sources import dedupe_stream, read_stream
 
 BATCH_MARKER = "_BATCH"
@@ -55,7 +55,7 @@ def _latest_batch(spark: SparkSession, table: VersionedTable) -> int | None:
     marker = f"{table.path(v)}/{BATCH_MARKER}"
     if not path_exists(spark, marker):
         return None
-    return int(spark.read.text(marker).first()[0])
+    return int(read_text_marker(spark, marker))
 
 
 def apply_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> None:
