@@ -8,7 +8,7 @@ import logging
 import math
 import random
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
@@ -117,9 +117,17 @@ def standardize(spark: SparkSession, base: str, last_year: int = LAST_TRAINING_Y
 
 
 def fit_boosted_trees(spark: SparkSession, base: str, params: dict | None = None) -> DataFrame:
-    """Fit the tree model on seasons up to 2024 and score the later rows."""
+    """Fit the tree model on every training row (seasons up to 2024) and
+    score the later rows. A model fitted with the same settings on the same
+    landed tables is reused from the shared model cache."""
     t = Training(spark, base)
-    model = fit_gbt(t.train, params)
+    tag = repr(sorted((params or {}).items()))
+    root = f"{checkpoint_dir(spark)}/gridcast/model-cache/{training_fingerprint(spark, base)}/trees-{fingerprint(spark, [], tag)}"
+    if is_complete(spark, f"{root}/metadata"):
+        model = GBTClassificationModel.load(root)
+    else:
+        model = fit_gbt(t.train, params)
+        model.write().overwrite().save(root)
     return score_gbt(model, t.test).select(*KEY, "p_win")
 
 
