@@ -27,17 +27,6 @@ DEFAULTS = {
 
 UNKNOWN = "Unknown"
 
-# The circuit dimension is broadcast only below this many rows; a larger one
-# is joined by a regular shuffle join.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def circuit_geometry(markers: DataFrame) -> DataFrame:
     """Corner count and length (largest marshal-sector distance / 1000, to
     3 places) of each race with markers; marshal lights are ignored."""
@@ -54,9 +43,11 @@ def circuit_lookup(schedule: DataFrame, circuits: DataFrame) -> DataFrame:
 
     Normalising lower-cases and turns '-' and '_' into spaces; it does not
     trim or fold accents. Dimension names are unique in both forms, so each
-    race matches at most one row per join.
+    race matches at most one row per join. No broadcast is forced: adaptive
+    execution broadcasts the dimension once its measured size is under the
+    broadcast threshold, and shuffles it otherwise.
     """
-    dim = small_side(circuits)
+    dim = circuits
     attrs = F.struct(*[F.col(c) for c in CIRCUIT_COLUMNS])
     exact = dim.select(F.col("circuit").alias("_key"), attrs.alias("_exact"))
     norm = dim.select(normalize_name("circuit").alias("_nkey"), attrs.alias("_norm"))

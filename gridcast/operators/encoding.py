@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.operators.circuits import small_side
 
 
 def fit_vocabulary(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -27,9 +26,9 @@ def fit_vocabulary(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def encode_labels(df: DataFrame, vocabulary: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Add integer codes: ``mapping`` maps a vocabulary column to the output
-    column name. Unseen or null values get -1. The vocabulary is broadcast
-    only after its size has been checked."""
-    vocab = small_side(vocabulary)
+    column name. Unseen or null values get -1. Adaptive execution broadcasts
+    the vocabulary when its measured size is under the broadcast threshold."""
+    vocab = vocabulary
     out = df
     for column, target in mapping.items():
         codes = vocab.where(F.col("column") == column).select(

@@ -94,32 +94,36 @@ def best_lap_pace(cut: DataFrame, sessions: tuple[str, ...] = ("FP1", "FP3")) ->
 def practice_pace(cut: DataFrame) -> DataFrame:
     """FP2 long-run gap and FP3 best-lap gap per race and driver.
 
-    The two are combined as a full outer match by driver (one aggregate over
-    their union). Only a race with neither FP2 nor FP3 pace takes the FP1
-    best-lap gap for both columns.
+    One aggregate gives every driver's median and best lap per session and
+    one pivot lines the sessions up per driver. A driver present in only one
+    of FP2 and FP3 has null for the other; only a race with neither takes
+    the FP1 best-lap gap for both columns.
     """
-    fp2 = long_run_pace(cut).select(
-        *RACE, "driver_abbr", "fp2_long_run_pace_gap_s",
-        F.lit(None).cast("double").alias("fp3_gap_to_best_s"),
+    per = (
+        cut.groupBy(*RACE, "session", "driver_abbr")
+        .agg(F.median("lap_time_s").alias("_med"), F.min("lap_time_s").alias("_best"))
+        .withColumns(
+            {
+                "_med_gap": F.col("_med") - F.min("_med").over(w_session()),
+                "_best_gap": F.col("_best") - F.min("_best").over(w_session()),
+            }
+        )
     )
-    best = best_lap_pace(cut)
-    fp3 = best.where(F.col("session") == "FP3").select(
-        *RACE, "driver_abbr",
-        F.lit(None).cast("double").alias("fp2_long_run_pace_gap_s"),
-        F.col("gap_s").alias("fp3_gap_to_best_s"),
+    session = F.col("session")
+    wide = per.groupBy(*RACE, "driver_abbr").agg(
+        F.max(F.when(session == "FP2", F.col("_med_gap"))).alias("_fp2"),
+        F.max(F.when(session == "FP3", F.col("_best_gap"))).alias("_fp3"),
+        F.max(F.when(session == "FP1", F.col("_best_gap"))).alias("_fp1"),
+        F.max(session.isin("FP2", "FP3").cast("int")).alias("_main"),
     )
-    main = (
-        fp2.unionByName(fp3)
-        .groupBy(*RACE, "driver_abbr")
-        .agg(
-            F.max("fp2_long_run_pace_gap_s").alias("fp2_long_run_pace_gap_s"),
-            F.max("fp3_gap_to_best_s").alias("fp3_gap_to_best_s"),
+    race_main = F.max("_main").over(Window.partitionBy(*RACE)) == 1
+    return (
+        wide.withColumn("_race_main", race_main)
+        .where((F.col("_main") == 1) | ~F.col("_race_main"))
+        .select(
+            *RACE,
+            "driver_abbr",
+            F.when(F.col("_race_main"), F.col("_fp2")).otherwise(F.col("_fp1")).alias("fp2_long_run_pace_gap_s"),
+            F.when(F.col("_race_main"), F.col("_fp3")).otherwise(F.col("_fp1")).alias("fp3_gap_to_best_s"),
         )
     )
-    fp1 = best.where(F.col("session") == "FP1")
-    fallback = fp1.join(main.select(*RACE), RACE, "left_anti").select(
-        *RACE, "driver_abbr",
-        F.col("gap_s").alias("fp2_long_run_pace_gap_s"),
-        F.col("gap_s").alias("fp3_gap_to_best_s"),
-    )
-    return main.unionByName(fallback)

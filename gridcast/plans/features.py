@@ -12,7 +12,7 @@ from gridcast.operators import history as h
 from gridcast.plans.base import RaceData
 from gridcast.plans.results import build_results, build_snapshot
 from gridcast.schemas import FEATURES
-from gridcast.session import scratch_path
+from gridcast.session import materialize, scratch_path
 
 KEY = RACE + ["driver_abbr"]
 VOCAB_COLUMNS = {"circuit": "circuit_encoded", "team": "constructor_encoded"}
@@ -130,7 +130,7 @@ def encode_labels(spark: SparkSession, base: str) -> DataFrame:
 def training_features(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Build and store the vocabulary and the training matrix; return the matrix."""
     out = out or scratch_path(spark, "training-features")
-    results = build_results(RaceData(spark, base))
+    results = materialize(build_results(RaceData(spark, base)))
     vocab = vocabulary_of(results)
     vocab.write.mode("overwrite").parquet(f"{out}/vocabulary")
     vocab = spark.read.parquet(f"{out}/vocabulary")
@@ -144,5 +144,5 @@ def live_features(spark: SparkSession, base: str, with_history: bool = True) ->
     """Scoring matrix of every qualifying snapshot row, from history strictly
     before each race (or all zeros without history)."""
     data = RaceData(spark, base)
-    results = build_results(data) if with_history else None
-    return build_live_features(build_snapshot(data), results)
+    results = materialize(build_results(data)) if with_history else None
+    return build_live_features(materialize(build_snapshot(data)), results)

@@ -1,9 +1,7 @@
 """Landed raw tables, read with declared schemas.
 
 Every table is read with an explicit ``StructType`` (no inference), NaN in
-double columns becomes null at ingest, and exact redeliveries are dropped by
-the table's natural key (rows that agree on the key are copies, so keeping one
-per key is the same as ``DISTINCT`` but shuffles only the key hash).
+double columns becomes null at ingest, and exact redeliveries are dropped.
 """
 
 from __future__ import annotations
@@ -140,6 +138,13 @@ KEYS: dict[str, list[str] | None] = {
     "proba_snapshots": RACE,
 }
 
+# Fact tables whose every later step is keyed by race: after de-duplication
+# they are hash-partitioned by race once, and the per-session windows and
+# per-driver aggregates that follow reuse that partitioning without another
+# shuffle. A race's rows are bounded by its field and session lengths.
+PER_RACE = {"laps", "weather", "session_results", "circuit_markers", "model_scores"}
+
+
 def read_landed(
     spark: SparkSession,
     base: str,
@@ -157,8 +162,13 @@ def read_landed(
     doubles = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
     if doubles:
         df = df.withColumns({c: nan_to_null(c) for c in doubles})
-    if dedupe and KEYS[name]:
-        df = df.dropDuplicates(KEYS[name])
+    if dedupe:
+        # Rows that agree on the key are copies, so exact de-duplication
+        # leaves one row per key; a plain DISTINCT hashes whole rows and
+        # combines copies map-side.
+        df = df.distinct()
+        if name in PER_RACE:
+            df = df.repartition(*RACE)
     return df
 
 
