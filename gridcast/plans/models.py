@@ -205,6 +205,8 @@ def cached_importance(spark: SparkSession, base: str) -> DataFrame:
 def score_bundle(b: dict, rows: DataFrame) -> DataFrame:
     """Long-form win probabilities per row and model: calibrated with the
     bundle's temperatures and normalised within each race."""
+    if "entry_order" not in rows.columns:
+        rows = rows.withColumn("entry_order", F.lit(0))
     keep = [c for c in rows.columns if c not in FEATURES]
     g = score_gbt(b["gbt"], rows).select(*keep, F.lit("gbt").alias("model"), F.col("p_win").alias("score"))
     m = score_mlp(b["mlp"], b["scaler"], rows).select(
@@ -257,7 +259,8 @@ def train_models(spark: SparkSession, base: str, out: str | None = None) -> Data
     version = bundles.save_bundle(spark, f"{out}/bundle", b)
     log.info("saved model bundle version %d", version)
     cached_importance(spark, base).write.mode("overwrite").parquet(f"{out}/feature_importance")
-    bt = backtest_table(t, score_bundle(b, t.test))
+    order = t.data.completed_race_rows.select(*KEY, "entry_order")
+    bt = backtest_table(t, score_bundle(b, t.test.join(order, KEY, "left")))
     bt.write.mode("overwrite").parquet(f"{out}/backtest")
     return spark.read.parquet(f"{out}/backtest")
 
