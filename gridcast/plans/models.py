@@ -39,6 +39,7 @@ class Training:
 
     def __init__(self, spark: SparkSession, base: str, last_year: int = LAST_TRAINING_YEAR):
         self.spark = spark
+        self.base = base
         self.data = RaceData(spark, base)
         self.results = materialize(build_results(self.data))
         self.vocabulary = materialize(vocabulary_of(self.results))
@@ -54,6 +55,18 @@ class Training:
     def test(self) -> DataFrame:
         return self.matrix.where(F.col("year") > self.last_year)
 
+    def trees(self, params: dict | None = None):
+        """The tree model fitted on every training row; reused from the
+        shared model cache when the same tables and settings produced one."""
+        tag = repr(sorted((params or {}).items()))
+        fp = training_fingerprint(self.spark, self.base, self.last_year)
+        root = f"{checkpoint_dir(self.spark)}/gridcast/model-cache/{fp}/trees-{fingerprint(self.spark, [], tag)}"
+        if is_complete(self.spark, f"{root}/metadata"):
+            return GBTClassificationModel.load(root)
+        model = fit_gbt(self.train, params)
+        model.write().overwrite().save(root)
+        return model
+
 
 def fit_gbt(train: DataFrame, params: dict | None = None):
     return models.fit_boosted_trees(train, FEATURES, weight="weight", params=params)
@@ -121,14 +134,7 @@ def fit_boosted_trees(spark: SparkSession, base: str, params: dict | None = None
     score the later rows. A model fitted with the same settings on the same
     landed tables is reused from the shared model cache."""
     t = Training(spark, base)
-    tag = repr(sorted((params or {}).items()))
-    root = f"{checkpoint_dir(spark)}/gridcast/model-cache/{training_fingerprint(spark, base)}/trees-{fingerprint(spark, [], tag)}"
-    if is_complete(spark, f"{root}/metadata"):
-        model = GBTClassificationModel.load(root)
-    else:
-        model = fit_gbt(t.train, params)
-        model.write().overwrite().save(root)
-    return score_gbt(model, t.test).select(*KEY, "p_win")
+    return score_gbt(t.trees(params), t.test).select(*KEY, "p_win")
 
 
 def fit_network(spark: SparkSession, base: str) -> DataFrame:
@@ -145,17 +151,19 @@ def _labelled(scored: DataFrame, model: str) -> DataFrame:
 
 
 def fit_bundle(t: Training, calibration_fraction: float = 0.2, seed: int = 42) -> dict:
-    """Fit both models on most training races and their temperatures on the
-    rest (whole races held out)."""
+    """Fit both models on every training row, and their temperatures on
+    held-out training races (whole races) scored by models fitted without
+    those races. Test seasons are never seen."""
     rows = sampling.race_split(t.train, calibration_fraction, seed, "_calib")
     fit_rows, calib_rows = rows.where(~F.col("_calib")), rows.where(F.col("_calib"))
-    gbt = fit_gbt(fit_rows)
-    mlp, stats = fit_mlp(fit_rows)
-    scored = _labelled(score_gbt(gbt, calib_rows), "gbt").unionByName(
-        _labelled(score_mlp(mlp, stats, calib_rows), "mlp")
+    cal_gbt = fit_gbt(fit_rows)
+    cal_mlp, cal_stats = fit_mlp(fit_rows)
+    scored = _labelled(score_gbt(cal_gbt, calib_rows), "gbt").unionByName(
+        _labelled(score_mlp(cal_mlp, cal_stats, calib_rows), "mlp")
     )
-    temps = calibration.fit_temperature(scored)
-    temps = materialize(temps)
+    temps = materialize(calibration.fit_temperature(scored))
+    gbt = t.trees()
+    mlp, stats = fit_mlp(t.train)
     return {
         "gbt": gbt,
         "mlp": mlp,
