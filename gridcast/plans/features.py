@@ -132,9 +132,9 @@ def training_features(spark: SparkSession, base: str, out: str | None = None) ->
     out = out or scratch_path(spark, "training-features")
     results = materialize(build_results(RaceData(spark, base)))
     vocab = vocabulary_of(results)
-    vocab.write.mode("overwrite").parquet(f"{out}/vocabulary")
+    vocab.write.mode("errorifexists").parquet(f"{out}/vocabulary")
     vocab = spark.read.parquet(f"{out}/vocabulary")
-    build_training_features(results, vocab).write.mode("overwrite").partitionBy("year").parquet(
+    build_training_features(results, vocab).write.mode("errorifexists").partitionBy("year").parquet(
         f"{out}/features"
     )
     return spark.read.parquet(f"{out}/features").select(*KEY, *FEATURES, "is_winner")

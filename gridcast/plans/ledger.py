@@ -116,7 +116,7 @@ def scorecard(spark: SparkSession, base: str, out: str | None = None) -> DataFra
     upsert(spark, store, data.landed.pick_updates)
     settled = settle(spark, store, data)
     card = lg.scorecard(settled)
-    card.write.mode("overwrite").parquet(f"{out}/scorecard")
+    card.write.mode("errorifexists").parquet(f"{out}/scorecard")
     card = spark.read.parquet(f"{out}/scorecard")
     publish_exports(spark, f"{out}/exports", ledger=settled, scorecard=card)
     return card

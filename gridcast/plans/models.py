@@ -24,7 +24,7 @@ from gridcast.plans.results import build_results, build_snapshot
 from gridcast.schemas import FEATURES
 from gridcast.session import checkpoint_dir, materialize, scratch_path
 from gridcast.sources import bundle as bundles
-from gridcast.sources.tables import fingerprint, is_complete
+from gridcast.sources.tables import complete_attempts, fingerprint, new_attempt, write_text_marker
 
 log = logging.getLogger(__name__)
 
@@ -55,16 +55,24 @@ class Training:
     def test(self) -> DataFrame:
         return self.matrix.where(F.col("year") > self.last_year)
 
+    @property
+    def trainable(self) -> bool:
+        """Whether the training seasons hold both winners and non-winners."""
+        return self.train.select("is_winner").distinct().count() == 2
+
     def trees(self, params: dict | None = None):
         """The tree model fitted on every training row; reused from the
         shared model cache when the same tables and settings produced one."""
         tag = repr(sorted((params or {}).items()))
         fp = training_fingerprint(self.spark, self.base, self.last_year)
         root = f"{checkpoint_dir(self.spark)}/gridcast/model-cache/{fp}/trees-{fingerprint(self.spark, [], tag)}"
-        if is_complete(self.spark, f"{root}/metadata"):
-            return GBTClassificationModel.load(root)
+        done = complete_attempts(self.spark, root)
+        if done:
+            return GBTClassificationModel.load(f"{done[0]}/model")
         model = fit_gbt(self.train, params)
-        model.write().overwrite().save(root)
+        attempt = new_attempt(root)
+        model.write().save(f"{attempt}/model")
+        write_text_marker(self.spark, f"{attempt}/_SUCCESS")
         return model
 
 
@@ -134,16 +142,29 @@ def fit_boosted_trees(spark: SparkSession, base: str, params: dict | None = None
     score the later rows. A model fitted with the same settings on the same
     landed tables is reused from the shared model cache."""
     t = Training(spark, base)
+    if not t.trainable:
+        return _no_model(t.test)
     return score_gbt(t.trees(params), t.test).select(*KEY, "p_win")
 
 
 def fit_network(spark: SparkSession, base: str) -> DataFrame:
     """Fit the network on seasons up to 2024 and score the later rows."""
     t = Training(spark, base)
+    if not t.trainable:
+        return _no_model(t.test)
     model, stats = fit_mlp(t.train)
     return score_mlp(model, stats, t.test).select(*KEY, "p_win")
 
 
+def _no_model(rows: DataFrame) -> DataFrame:
+    """Without training rows of both classes no model exists: null scores."""
+    return rows.select(*KEY, F.lit(None).cast("double").alias("p_win"))
+
+
+class UntrainableError(ValueError):
+    """The training seasons lack winners or non-winners."""
+
+
 def _labelled(scored: DataFrame, model: str) -> DataFrame:
     return scored.select(
         F.lit(model).alias("model"), F.col("p_win").alias("score"), F.col("is_winner").alias("label")
@@ -190,6 +211,8 @@ def trained_bundle(spark: SparkSession, base: str, refresh: bool = False) -> tup
     fitted and stored there (like a stored results table, it is rebuilt on
     ``refresh``)."""
     t = Training(spark, base)
+    if not t.trainable:
+        raise UntrainableError("no training seasons with both winners and non-winners")
     root = f"{checkpoint_dir(spark)}/gridcast/model-cache/{training_fingerprint(spark, base)}"
     if not refresh:
         try:
@@ -204,9 +227,13 @@ def trained_bundle(spark: SparkSession, base: str, refresh: bool = False) -> tup
 def cached_importance(spark: SparkSession, base: str) -> DataFrame:
     """Feature importance of the cached bundle (computed once, then stored)."""
     t, b = trained_bundle(spark, base)
-    path = f"{checkpoint_dir(spark)}/gridcast/model-cache/{training_fingerprint(spark, base)}/importance"
-    if not is_complete(spark, path):
-        importance_table(b, t.test).write.mode("overwrite").parquet(path)
+    root = f"{checkpoint_dir(spark)}/gridcast/model-cache/{training_fingerprint(spark, base)}/importance"
+    done = complete_attempts(spark, root)
+    if done:
+        path = done[0]
+    else:
+        path = new_attempt(root)
+        importance_table(b, t.test).write.parquet(path)
     return spark.read.parquet(path).orderBy(F.desc("importance_gbt"), "feature")
 
 
@@ -266,10 +293,10 @@ def train_models(spark: SparkSession, base: str, out: str | None = None) -> Data
     t, b = trained_bundle(spark, base)
     version = bundles.save_bundle(spark, f"{out}/bundle", b)
     log.info("saved model bundle version %d", version)
-    cached_importance(spark, base).write.mode("overwrite").parquet(f"{out}/feature_importance")
+    cached_importance(spark, base).write.mode("errorifexists").parquet(f"{out}/feature_importance")
     order = t.data.completed_race_rows.select(*KEY, "entry_order")
     bt = backtest_table(t, score_bundle(b, t.test.join(order, KEY, "left")))
-    bt.write.mode("overwrite").parquet(f"{out}/backtest")
+    bt.write.mode("errorifexists").parquet(f"{out}/backtest")
     return spark.read.parquet(f"{out}/backtest")
 
 

@@ -15,7 +15,7 @@ from gridcast.operators import sessions, weather
 from gridcast.plans.base import RaceData
 from gridcast.schemas import RESULTS, SNAPSHOT
 from gridcast.session import scratch_path
-from gridcast.sources.tables import is_complete, read_csv, write_csv
+from gridcast.sources.tables import VersionedTable, read_csv, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -88,8 +88,9 @@ def ingest_counts(results: DataFrame) -> DataFrame:
 
 
 def store_results(spark: SparkSession, results: DataFrame, path: str) -> DataFrame:
-    """Write the results table partitioned by year and read it back."""
-    results.write.mode("overwrite").partitionBy("year").parquet(path)
+    """Write the results table, partitioned by year, to the new folder
+    ``path`` and read it back."""
+    results.write.mode("errorifexists").partitionBy("year").parquet(path)
     return read_results(spark, path)
 
 
@@ -107,7 +108,7 @@ def results_table(spark: SparkSession, base: str, out: str | None = None) -> Dat
     stored = store_results(spark, build_results(RaceData(spark, base)), f"{out}/results")
     write_csv(stored, f"{out}/results_csv")
     counts = ingest_counts(stored)
-    counts.write.mode("overwrite").parquet(f"{out}/ingest_summary")
+    counts.write.mode("errorifexists").parquet(f"{out}/ingest_summary")
     totals = counts.agg(F.count(F.lit(1)), F.sum("drivers"), F.sum("winners")).first()
     log.info("results table: %s races, %s rows, %s winners", *totals)
     return stored
@@ -117,11 +118,15 @@ def materialize_results(
     spark: SparkSession, base: str, store: str | None = None, refresh: bool = False
 ) -> DataFrame:
     """Reuse the stored results table at ``store``; rebuild and store it
-    (partitioned by year) when it is absent or ``refresh`` is asked."""
+    (partitioned by year) when it is absent or ``refresh`` is asked. Each
+    rebuild is a new version; readers take the newest complete one."""
     store = store or scratch_path(spark, "results-store")
-    if not refresh and is_complete(spark, store):
-        return read_results(spark, store)
-    return store_results(spark, build_results(RaceData(spark, base)), store)
+    table = VersionedTable(spark, store)
+    version = table.latest_version()
+    if version is not None and not refresh:
+        return read_results(spark, table.path(version))
+    rebuilt = build_results(RaceData(spark, base))
+    return read_results(spark, table.path(table.write(rebuilt, partition_by=["year"])))
 
 
 def ingest_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -168,8 +173,8 @@ def qualifying_snapshot(spark: SparkSession, base: str, out: str | None = None)
     data = RaceData(spark, base)
     out = out or scratch_path(spark, "qualifying-snapshot")
     rejected = sessions.qualifying_guard(data.quali_rows).where(~F.col("accepted"))
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
-    build_snapshot(data).write.mode("overwrite").partitionBy("year").parquet(f"{out}/snapshot")
+    rejected.write.mode("errorifexists").parquet(f"{out}/rejected")
+    build_snapshot(data).write.mode("errorifexists").partitionBy("year").parquet(f"{out}/snapshot")
     n = spark.read.parquet(f"{out}/rejected").count()
     if n:
         log.warning("qualifying guard rejected %d race(s)", n)

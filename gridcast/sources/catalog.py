@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.sources.exports import latest_export
+
 # Table name -> export folder.
 TABLES = {
     "predictions": "ledger",
@@ -19,11 +21,11 @@ def _quote(name: str) -> str:
 
 def declare_tables(spark: SparkSession, exports: str, database: str | None = None) -> DataFrame:
     """CREATE TABLE IF NOT EXISTS for each export, with the columns read from
-    the export's header (all text). Declaring again changes nothing. Returns
+    the newest export's header (all text). Declaring again changes nothing. Returns
     one row per table with its location, column count and row count."""
     rows = []
     for table, folder in TABLES.items():
-        path = f"{exports}/{folder}"
+        path = latest_export(spark, f"{exports}/{folder}")
         columns = spark.read.option("header", True).csv(path).columns
         name = f"{_quote(database)}.{_quote(table)}" if database else _quote(table)
         ddl = ", ".join(f"{_quote(c)} STRING" for c in columns)

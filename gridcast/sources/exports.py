@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridcast.sources.tables import is_complete, list_dirs
+
 log = logging.getLogger(__name__)
 
 EXPORTS = ("ledger", "scorecard", "feature_importance")
@@ -24,8 +26,20 @@ def export_text(df: DataFrame) -> DataFrame:
 _TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def _write(df: DataFrame, path: str) -> None:
-    export_text(df).write.mode("overwrite").options(**_TEXT).csv(path)
+def _write(df: DataFrame, root: str) -> None:
+    """Write the export as the next version under ``root``; the newest
+    complete version replaces the earlier ones for every reader."""
+    versions = [int(n.split("=", 1)[1]) for n in list_dirs(df.sparkSession, root) if n.startswith("version=")]
+    path = f"{root}/version={(max(versions) + 1) if versions else 1:08d}"
+    export_text(df).write.mode("errorifexists").options(**_TEXT).csv(path)
+
+
+def latest_export(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete version of an export, if any."""
+    done = sorted(
+        n for n in list_dirs(spark, root) if n.startswith("version=") and is_complete(spark, f"{root}/{n}")
+    )
+    return f"{root}/{done[-1]}" if done else None
 
 
 def publish_exports(
@@ -36,7 +50,8 @@ def publish_exports(
     scorecard: DataFrame | None = None,
     feature_importance: DataFrame | None = None,
 ) -> bool:
-    """Fully replace the dashboard exports under ``root``.
+    """Fully replace the dashboard exports under ``root``: each is written as
+    a new complete version that supersedes the earlier ones.
 
     An empty ledger leaves every earlier export untouched and returns False.
     """
@@ -52,8 +67,8 @@ def publish_exports(
 
 
 def read_export(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """An export read back as text columns ('' stays '', never null)."""
-    path = f"{root}/{name}"
+    """The newest export read back as text columns ('' stays '', never null)."""
+    path = latest_export(spark, f"{root}/{name}")
     header = spark.read.options(**_TEXT).csv(path).columns
     schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
     df = spark.read.schema(schema).options(**_TEXT).csv(path)

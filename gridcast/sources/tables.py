@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -110,9 +111,9 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite ``path`` with a headed CSV copy of ``df`` that reads back
-    unchanged: nulls, empty strings, commas, quotes, accents and blanks."""
-    w = df.write.mode("overwrite").options(**CSV_OPTIONS)
+    """Write a headed CSV copy of ``df`` to the new folder ``path`` that reads
+    back unchanged: nulls, empty strings, commas, quotes, accents and blanks."""
+    w = df.write.mode("errorifexists").options(**CSV_OPTIONS)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
@@ -161,3 +162,19 @@ def read_text_marker(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def new_attempt(root: str) -> str:
+    """A fresh folder under ``root`` for one attempt at writing an output.
+
+    Outputs are never overwritten: a retried write goes to a new attempt and
+    readers take only attempts whose job committed (see ``complete_attempts``).
+    """
+    return f"{root.rstrip('/')}/attempt={uuid.uuid4().hex[:12]}"
+
+
+def complete_attempts(spark: SparkSession, root: str) -> list[str]:
+    """Committed attempt folders under ``root``, oldest name first."""
+    root = root.rstrip("/")
+    names = sorted(n for n in list_dirs(spark, root) if n.startswith("attempt="))
+    return [f"{root}/{n}" for n in names if is_complete(spark, f"{root}/{n}")]

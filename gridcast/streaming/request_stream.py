@@ -3,9 +3,9 @@
 Each micro-batch decodes its requests, answers the valid ones for races with
 model scores with that race's picks, records error records for the rest, and
 upserts the picks of uploading requests into the ledger. Responses are
-written to a folder per batch id, so a batch replayed after a restart
-overwrites its own output instead of adding to it; redelivered request ids
-are dropped by checkpointed streaming state.
+written to a folder per batch id, and a batch replayed after a restart finds
+its committed responses and writes nothing; redelivered request ids are
+dropped by checkpointed streaming state.
 """
 
 from __future__ import annotations
@@ -23,14 +23,16 @@ from gridcast.plans.base import RaceData
 from gridcast.plans.ledger import write_ledger
 from gridcast.plans.predict import PREDICTION_COLUMNS, predictions, race_events
 from gridcast.plans.scoring import calibrated_probs
-from gridcast.schemas import LEDGER
+from gridcast.schemas import LEDGER, struct
 from gridcast.session import materialize, scratch_path
-from gridcast.sources.tables import VersionedTable
+from gridcast.sources.tables import VersionedTable, complete_attempts, empty_frame, list_dirs, new_attempt
 from gridcast.streaming.sources import dedupe_stream, read_stream
 
-RESPONSE_COLUMNS = [
-    "request_id", "status", "series_id", "year", "round", "predicted_winner_gbt", "predicted_winner_mlp",
-]
+RESPONSE_SCHEMA = struct(
+    "request_id bigint, status string, series_id int, year int, round int, "
+    "predicted_winner_gbt string, predicted_winner_mlp string"
+)
+RESPONSE_COLUMNS = [f.name for f in RESPONSE_SCHEMA.fields]
 
 
 def answer(requests: DataFrame, picks: DataFrame) -> DataFrame:
@@ -52,9 +54,12 @@ def answer(requests: DataFrame, picks: DataFrame) -> DataFrame:
 
 
 def handle_batch(spark: SparkSession, out: str, picks: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    responses = f"{out}/responses/batch_id={batch_id}"
+    if complete_attempts(spark, responses):
+        return
     answered = answer(batch, picks).cache()
     try:
-        answered.select(*RESPONSE_COLUMNS).write.mode("overwrite").parquet(f"{out}/responses/batch_id={batch_id}")
+        answered.select(*RESPONSE_COLUMNS).write.parquet(new_attempt(responses))
         uploads = answered.where((F.col("status") == "ok") & F.col("upload"))
         if uploads.isEmpty():
             return
@@ -90,4 +95,17 @@ def stream_predictions(
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/responses").select(*RESPONSE_COLUMNS)
+    return read_responses(spark, out)
+
+
+def read_responses(spark: SparkSession, out: str) -> DataFrame:
+    """One committed attempt per micro-batch, read together."""
+    root = f"{out}/responses"
+    paths = []
+    for name in sorted(list_dirs(spark, root)):
+        done = complete_attempts(spark, f"{root}/{name}")
+        if done:
+            paths.append(done[0])
+    if not paths:
+        return empty_frame(spark, RESPONSE_SCHEMA)
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(*paths).select(*RESPONSE_COLUMNS)
