@@ -121,7 +121,18 @@ LEFT JOIN vocab vc ON vc."column" = 'circuit' AND vc.value = s.circuit
 LEFT JOIN vocab vt ON vt."column" = 'team' AND vt.value = q.team
 WHERE q.session = 'Q'"""
 
+RECENCY_WEIGHTS = _ALL + ",\n" + _RESULTS + """,
+w AS (SELECT *, CASE WHEN year IN (2025, 2026) THEN 2 ELSE 1 END AS raw FROM results)
+SELECT series_id, year, round, driver_abbr, raw / avg(raw) OVER () AS weight FROM w"""
+
+RECENCY_OVERSAMPLE = _ALL + ",\n" + _RESULTS + """,
+w AS (SELECT *, CASE WHEN year IN (2025, 2026) THEN 2 ELSE 1 END AS raw FROM results)
+SELECT series_id, year, round, driver_abbr, CAST(c.copy AS INTEGER) AS copy, is_winner
+FROM w, (VALUES (1), (2)) c(copy) WHERE c.copy <= w.raw"""
+
 SQL = {
+    "recency_weights": RECENCY_WEIGHTS,
+    "recency_oversample": RECENCY_OVERSAMPLE,
     "results_table": RESULTS_TABLE,
     "scan_results_csv": RESULTS_TABLE,
     "materialize_results": RESULTS_TABLE,

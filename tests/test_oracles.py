@@ -11,7 +11,7 @@ from tests.registry import JOBS
 
 KEY_ORDER = [
     "model", "series_id", "year", "round", "session", "driver_abbr", "driver", "lap_number",
-    "driver_number", "column", "value", "request_id", "feature",
+    "driver_number", "column", "value", "request_id", "feature", "copy",
 ]
 
 
