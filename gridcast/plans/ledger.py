@@ -17,7 +17,7 @@ from gridcast.plans.base import RaceData
 from gridcast.schemas import LEDGER, LEDGER_COLUMNS
 from gridcast.session import scratch_path
 from gridcast.sources.exports import export_text, publish_exports, read_export
-from gridcast.sources.tables import VersionedTable, empty_frame, path_exists
+from gridcast.sources.tables import VersionedTable, empty_frame
 
 
 def read_ledger(spark: SparkSession, store: str) -> DataFrame:
@@ -57,10 +57,11 @@ def ledger_upsert(spark: SparkSession, base: str, store: str | None = None) -> D
 
 
 def scan_ledger(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
-    """The newest complete ledger version under ``store``; without a store,
-    one is built from the pick updates first."""
-    if store is None or not path_exists(spark, store):
-        store = store or scratch_path(spark, "ledger")
+    """The newest complete ledger version under ``store`` (an absent ledger
+    reads as an empty one); without a store, one is first built from the
+    pick updates."""
+    if store is None:
+        store = scratch_path(spark, "ledger")
         upsert(spark, store, RaceData(spark, base).landed.pick_updates)
     return read_ledger(spark, store)
 

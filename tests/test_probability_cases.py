@@ -128,3 +128,17 @@ def test_upsert_two_models_fill_one_row(spark):
             row["prediction_timestamp"]) == ("GP", "Alpha", "AAA", "BBB", "t2")
     again = ledger.ledger_upsert(ledger.ledger_upsert(None, u), u).collect()
     assert again == [row]
+
+
+def test_absent_ledger_reads_empty_and_missing_columns_null(spark, tmp_path):
+    from gridcast.plans.ledger import read_ledger
+    from gridcast.schemas import LEDGER_COLUMNS
+    from gridcast.sources.tables import VersionedTable
+
+    store = str(tmp_path / "ledger")
+    empty = read_ledger(spark, store)
+    assert empty.columns == LEDGER_COLUMNS and empty.count() == 0
+    partial = spark.createDataFrame([(1, 2024, 1, "GP")], "series_id int, year int, round int, event_name string")
+    VersionedTable(spark, store).write(partial)
+    row = read_ledger(spark, store).first()
+    assert row["event_name"] == "GP" and row["actual_winner"] is None and row["gbt_correct"] is None
