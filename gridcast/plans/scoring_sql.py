@@ -103,7 +103,29 @@ SELECT model, CAST(count(*) AS BIGINT) AS races, avg(hit) AS accuracy,
   avg(CASE WHEN pick IS NOT NULL THEN abs(finish - 1) END) AS pos_mae
 FROM rows GROUP BY model"""
 
+SNAPSHOT_REPLAY = "WITH " + _PROBS + f""",
+snap AS (
+  SELECT DISTINCT ON ({_RACE}) {_RACE}, snapshot,
+         json_extract_string(snapshot, '$.drivers[*]') AS drivers
+  FROM proba_snapshots),
+frozen AS (
+  SELECT {_RACE}, snapshot, unnest(drivers) AS driver, generate_subscripts(drivers, 1) AS position FROM snap),
+wide AS (
+  SELECT {_RACE}, driver_abbr, max(win_prob) FILTER (WHERE model = 'gbt') AS gbt_prob,
+         max(win_prob) FILTER (WHERE model = 'mlp') AS mlp_prob, min(entry_order) AS entry_order
+  FROM pr GROUP BY ALL)
+SELECT {_RACE}, driver, CAST(position AS INTEGER) AS position,
+  TRY_CAST(json_extract(snapshot, '$.mlp_probs."' || driver || '"') AS DOUBLE) AS mlp_prob,
+  TRY_CAST(json_extract(snapshot, '$.gbt_probs."' || driver || '"') AS DOUBLE) AS gbt_prob,
+  'snapshot' AS source
+FROM frozen
+UNION ALL
+SELECT w.series_id, w.year, w.round, w.driver_abbr, CAST(w.entry_order + 1 AS INTEGER), w.mlp_prob, w.gbt_prob, 'rescored'
+FROM wide w WHERE NOT EXISTS (
+  SELECT 1 FROM snap s WHERE s.series_id = w.series_id AND s.year = w.year AND s.round = w.round)"""
+
 SQL = {
+    "snapshot_replay": SNAPSHOT_REPLAY,
     "apply_temperature": APPLY_TEMPERATURE,
     "normalize_probs": NORMALIZE_PROBS,
     "top_pick": TOP_PICK,
