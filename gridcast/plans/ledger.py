@@ -8,7 +8,6 @@ and readers take the newest complete one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridcast import RACE
 from gridcast.operators import ledger as lg
@@ -16,7 +15,7 @@ from gridcast.operators import sessions
 from gridcast.plans.base import RaceData
 from gridcast.schemas import LEDGER, LEDGER_COLUMNS
 from gridcast.session import scratch_path
-from gridcast.sources.exports import export_text, publish_exports, read_export
+from gridcast.sources.exports import publish_exports, read_export
 from gridcast.sources.tables import VersionedTable, empty_frame
 
 

@@ -140,12 +140,3 @@ def circuit_features(spark: SparkSession, base: str) -> DataFrame:
     """The five circuit columns of every race, measured values first."""
     return RaceData(spark, base).circuit_features
 
-
-def ingest_counts(results: DataFrame) -> DataFrame:
-    """Per race: drivers, rain share and number of winners of a results table."""
-    return results.groupBy(*RACE).agg(
-        F.count(F.lit(1)).alias("drivers"),
-        F.first("rain_probability").alias("rain_probability"),
-        F.sum("is_winner").cast("bigint").alias("winners"),
-    )
-

@@ -3,7 +3,7 @@ weather and circuits)."""
 
 from __future__ import annotations
 
-from gridcast.plans.sql_common import SCHED, SR, WX, nn, seconds, with_base
+from gridcast.plans.sql_common import SCHED, SR, nn, seconds, with_base
 
 _RACE = "series_id, year, round"
 
