@@ -26,3 +26,12 @@ def test_no_python_and_no_cartesian_product(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
+
+
+def test_practice_chain_shuffles_twice(spark, sf001):
+    """Laps are shuffled once to drop copies and once by race; every later
+    window, aggregate and pivot of the practice chain reuses that partitioning."""
+    plan = _plan(sessions.practice_pace(spark, sf001))
+    assert plan.count("Exchange ") == 2
+    plan_text = sessions.practice_pace(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan_text.count("RepartitionByExpression") == 1
