@@ -11,16 +11,20 @@ from pyspark.sql import SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    A cluster names it in ``spark.checkpoint.dir``. Only when that setting is
-    absent (a local session, as in tests) is a private folder created and set.
+    A folder that the session already uses is kept; else the one named by
+    ``spark.checkpoint.dir`` is taken. A local session without either gets a
+    private folder. On a cluster that would lose files with their machine, so
+    there the setting is required.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="gridcast-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    sc.setCheckpointDir(path)
-    return path.rstrip("/")
+    if not sc.getCheckpointDir():
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            path = tempfile.mkdtemp(prefix="gridcast-ckpt-")
+        sc.setCheckpointDir(path)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
