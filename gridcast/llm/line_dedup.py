@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.text import WHITESPACE, ascii_lower, stored, table
+from gridcast.llm.text import WHITESPACE, ascii_lower, stored, table, with_text
 
 HASH = ["hash1", "hash2"]
 
@@ -89,7 +89,8 @@ def repeated_lines(docs: DataFrame, min_length: int = 20, min_documents: int = 3
 
 
 def dedup_lines(docs: DataFrame, **options: int) -> DataFrame:
-    """``doc_id``, ``n_lines``, ``n_dropped`` and ``kept_text`` of every document.
+    """``doc_id``, ``n_lines``, ``n_dropped``, ``kept_text`` and ``others`` (the
+    other columns of ``docs``) of every document.
 
     A line whose key has at least ``min_length`` characters and occurs in at
     least ``min_documents`` documents stays only in the document with the
@@ -97,7 +98,8 @@ def dedup_lines(docs: DataFrame, **options: int) -> DataFrame:
     stay, in order. A null or empty text is one empty line. Rows that repeat a
     ``doc_id`` count as one document. No rows give no rows.
     """
-    texts = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
+    others = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"])
+    texts = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"), others.alias("others"))
     marked = texts.join(repeated_lines(docs, **options).withColumnRenamed("doc_id", "id"), F.col("doc_id") == F.col("id"), "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
     text = F.when(F.col("dropped").isNull(), F.array_join("lines", "\n")).otherwise(
@@ -108,9 +110,15 @@ def dedup_lines(docs: DataFrame, **options: int) -> DataFrame:
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
         text.alias("kept_text"),
+        "others",
     )
 
 
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """Every document without its repeated lines, in the columns of ``docs``."""
+    return with_text(dedup_lines(docs), "kept_text", docs.columns)
+
+
 def repeated_line_removal(spark: SparkSession, base: str) -> DataFrame:
     """What remains of every document without lines that many documents share."""
     result = dedup_lines(table(spark, base, "documents"))

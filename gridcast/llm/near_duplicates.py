@@ -268,6 +268,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, block_sets: int =
     return sketches.join(labels, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The documents of ``docs`` without near duplicates: of each component the smallest id stays."""
+    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi")
+
+
 def document_components(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return near_duplicates(table(spark, base, "documents"))

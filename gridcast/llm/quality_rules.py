@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.text import WHITESPACE, table
+from gridcast.llm.text import WHITESPACE, stored, table, with_text
 
 SYMBOLS = "#*$%&|<>"
 #: Phrases of legal and site boilerplate, in lower case.
@@ -73,12 +73,14 @@ def judge(docs: DataFrame, most_lost: float = 0.3, least_words: int = 50) -> Dat
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``lost`` (share of
-    characters in removed lines), ``kept`` and ``cleaned``. A null or empty text
+    characters in removed lines), ``kept``, ``cleaned`` and ``others`` (the other
+    columns of ``docs``). A null or empty text
     has no words and is rejected. Repeated rows are judged one by one; no rows
     give no rows.
     """
     text = F.coalesce("text", F.lit(""))
-    read = docs.select("doc_id", text.alias("text"), words_in(text).alias("words"), F.split(text, "\n").alias("lines"))
+    others = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"])
+    read = docs.select("doc_id", text.alias("text"), words_in(text).alias("words"), F.split(text, "\n").alias("lines"), others.alias("others"))
     read = repeated_words(read)
     read = read.withColumn("good", F.filter("lines", lambda line: ~line_fails(line)))
     written = F.filter("lines", lambda line: F.btrim(line, F.lit(WHITESPACE)) != "")
@@ -92,6 +94,7 @@ def judge(docs: DataFrame, most_lost: float = 0.3, least_words: int = 50) -> Dat
         "n_repeat_words",
         (1 - (F.length(F.array_join("good", "")) / F.greatest(F.lit(1), F.length(F.array_join("lines", ""))))).alias("lost"),
         F.array_join("good", "\n").alias("cleaned"),
+        "others",
     )
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return read.select(
@@ -105,9 +108,19 @@ def judge(docs: DataFrame, most_lost: float = 0.3, least_words: int = 50) -> Dat
         "lost",
         (~failed & (F.col("lost") <= most_lost)).alias("kept"),
         "cleaned",
+        "others",
     )
 
 
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """The documents worth keeping, without their failing lines, in the columns of ``docs``.
+
+    The verdicts are stored first: a filter on them would else be moved below
+    the steps that compute them and repeat each step's work many times over.
+    """
+    return with_text(stored(judge(docs), "judged").where("kept"), "cleaned", docs.columns)
+
+
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality figures of every document and whether it is kept."""
-    return judge(table(spark, base, "documents")).drop("cleaned", "lost")
+    return judge(table(spark, base, "documents")).drop("cleaned", "lost", "others")

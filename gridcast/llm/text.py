@@ -25,6 +25,13 @@ def text_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
+def with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
+    """Rows in the given columns, from a new text and ``others``, which holds
+    the rest; ``n_chars`` follows the text."""
+    new = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
+    return docs.select(*[new.get(name, F.col("others").getField(name)).alias(name) for name in columns])
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: the plan starts anew
     from files that outlive any executor."""
