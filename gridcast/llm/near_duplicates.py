@@ -30,7 +30,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.text import stored, table, text_of
@@ -184,6 +184,21 @@ def links_of_list(ids: np.ndarray, sets: list[np.ndarray], leader: int, percent:
     return [(int(ids[k]), parts[t]) for k, t in enumerate(tops) if int(ids[k]) != parts[t]]
 
 
+def _probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose id is not in ``ids``, so that few texts are shuffled.
+
+    Each id sets one of 2^24 bits. The bits are sent to all executors as at most
+    2^18 rows, however many ids there are; a join by id has to follow.
+    """
+    def place(key: str) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(key), F.lit(1 << 24))
+        return F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64({key}), 64) as int))").alias("bit")
+
+    bits = ids.select(*place("rep")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    found = docs.select("*", *place("doc_id")).join(F.broadcast(bits), "word")
+    return found.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select(*docs.columns)
+
+
 def similar_classes(docs: DataFrame, members: DataFrame, percent: int, block_sets: int) -> DataFrame:
     """(a, b) links between classes, from the whole sets of each joined list.
 
@@ -192,7 +207,7 @@ def similar_classes(docs: DataFrame, members: DataFrame, percent: int, block_set
     """
     blocks = members.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / block_sets).alias("blocks"))
     lists = members.join(blocks, "leader").groupBy("rep").agg(F.collect_list(F.struct("leader", "blocks")).alias("lists"))
-    texts = text_of(docs).join(lists, F.col("doc_id") == F.col("rep")).select("rep", "text", "lists")
+    texts = _probably_in(text_of(docs), lists.select("rep")).join(lists, F.col("doc_id") == F.col("rep")).select("rep", "text", "lists")
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
