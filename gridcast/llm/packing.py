@@ -55,7 +55,28 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
 
 
 def place(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sequence number and offset of each length, by the sum-of-squares rule.
+    """Sequence number and offset of each length.
+
+    The longest are placed first, by the sum-of-squares rule. That rule counts
+    on lengths yet to come, so at the end what lies in sequences with a gap is
+    placed again by best fit, if that takes fewer of them.
+    """
+    sizes = np.array(lengths, np.int64)
+    order = np.argsort(-sizes, kind="stable")
+    number, offset = _fill(sizes[order].tolist(), capacity, squares=True)
+    made = int(number.max(initial=-1)) + 1
+    gap = capacity - np.bincount(number, sizes[order], made)
+    loose = gap[number] > 0
+    again, places = _fill(sizes[order][loose].tolist(), capacity, squares=False)
+    if again.max(initial=-1) + 1 < np.count_nonzero(gap):
+        number[loose], offset[loose] = made + again, places
+    result = np.empty((2, len(sizes)), np.int64)
+    result[:, order] = number, offset
+    return result[0], result[1]
+
+
+def _fill(lengths: list[int], capacity: int, squares: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Place lengths in the given order by the sum-of-squares rule, or else by best fit.
 
     With N(g) open sequences of gap g, putting length s into a gap g changes
     the sum of squares by 2 (N(g-s) - N(g) + 1), closing a sequence by
@@ -69,10 +90,12 @@ def place(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
     for k, size in enumerate(lengths):
         gap = capacity
         if size < capacity:
-            cost = 2 * (count[: capacity - size] - count[size:capacity] + 1) + closed[size:capacity]
-            cost[0] = 1 - 2 * count[size] + closed[size]
+            cost = closed[size:capacity]
+            if squares:
+                cost = cost + 2 * (count[: capacity - size] - count[size:capacity] + 1)
+                cost[0] = 1 - 2 * count[size] + closed[size]
             best = int(cost.argmin())
-            if cost[best] < 2 * count[capacity - size] + 1:
+            if cost[best] < (2 * count[capacity - size] + 1 if squares else NONE):
                 gap = size + best
         if gap == capacity:
             sequence, made = made, made + 1
