@@ -107,10 +107,14 @@ def hit(pick: str, winner: str = "actual_winner"):
 
 
 def backtest(scores: DataFrame, races: DataFrame, winners: DataFrame) -> DataFrame:
-    """Per race with scores: each model's pick from raw scores against the winner."""
+    """Per race with scores: each model's pick from raw scores against
+    the winner. A race whose scores are all null has no pick."""
     picks = picks_wide(top_pick(scores, "score"), "score")
     return (
-        picks.join(races.select(*RACE), RACE, "left_semi")
+        scores.select(*RACE)
+        .distinct()
+        .join(races.select(*RACE), RACE, "left_semi")
+        .join(picks, RACE, "left")
         .join(winners.select(*RACE, F.col("winner").alias("actual_winner")), RACE, "left")
         .select(
             *RACE,

@@ -164,11 +164,11 @@ def read_landed(
         df = df.withColumns({c: nan_to_null(c) for c in doubles})
     if dedupe:
         # Rows that agree on the key are copies, so exact de-duplication
-        # leaves one row per key; a plain DISTINCT hashes whole rows and
-        # combines copies map-side.
-        df = df.distinct()
+        # leaves one row per key. Copies belong to one race, so one shuffle
+        # by race serves the DISTINCT and all work per race after it.
         if name in PER_RACE:
             df = df.repartition(*RACE)
+        df = df.distinct()
     return df
 
 

@@ -80,14 +80,14 @@ class VersionedTable:
         v = self.versions()
         return v[-1] if v else None
 
-    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
+    def write(self, df: DataFrame, partition_by: list[str] | None = None, kind: str = "parquet") -> int:
         """Write ``df`` completely as the next version and return its number."""
         taken = [int(m.group(1)) for n in list_dirs(self.spark, self.root) if (m := _VERSION.match(n))]
         version = (max(taken) + 1) if taken else 1
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(self.path(version))
+        w.format(kind).save(self.path(version))
         return version
 
     def read(self, schema: T.StructType, version: int | None = None) -> DataFrame | None:

@@ -17,11 +17,9 @@ from gridcast.operators.ledger import PICK_CELLS, SETTLEMENT_CELLS
 from gridcast.plans.ledger import read_ledger
 from gridcast.schemas import LEDGER_COLUMNS
 from gridcast.session import scratch_path
-from gridcast.sources.tables import VersionedTable, path_exists, read_text_marker, write_text_marker
+from gridcast.sources.tables import VersionedTable
 from gridcast.streaming.sources import dedupe_stream, read_stream
 
-BATCH_MARKER = "_BATCH"
-
 
 def _ordered_fold(updates: DataFrame, order: str) -> DataFrame:
     """Per race and cell: the latest non-null value and the update id that set it."""
@@ -45,35 +43,28 @@ def merge_ordered(stored: DataFrame | None, updates: DataFrame, order: str = "up
         )
         cols.append(F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c))
         cols.append(F.when(take_new, F.col(f"n._o_{c}")).otherwise(F.col(f"o._o_{c}")).alias(f"_o_{c}"))
+    cols += [F.col(f"o.{c}") for c in SETTLEMENT_CELLS if c in stored.columns]
     return joined.select(*cols)
 
 
-def _latest_batch(spark: SparkSession, table: VersionedTable) -> int | None:
-    v = table.latest_version()
-    if v is None:
-        return None
-    marker = f"{table.path(v)}/{BATCH_MARKER}"
-    if not path_exists(spark, marker):
-        return None
-    return int(read_text_marker(spark, marker))
-
-
 def apply_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch into the ledger as a new version, unless this
-    batch id is already the newest version (a replay after a restart)."""
+    """Merge one micro-batch into the ledger as a new version.
+
+    A replayed batch is merged again, which changes nothing. Cells of a ledger
+    that another writer stored carry no update id and count as older than any
+    update; settled results stay.
+    """
     table = VersionedTable(spark, store)
-    if _latest_batch(spark, table) == batch_id:
-        return
-    if batch.isEmpty():
-        return
-    v = table.latest_version()
-    stored = None if v is None else spark.read.parquet(table.path(v))
+    version = table.latest_version()
+    stored = None if version is None else spark.read.parquet(table.path(version))
+    if stored is not None:
+        missing = [c for c in PICK_CELLS if f"_o_{c}" not in stored.columns]
+        stored = stored.withColumns({f"_o_{c}": F.lit(None).cast("bigint") for c in missing})
     merged = merge_ordered(stored, batch)
     for c, t in SETTLEMENT_CELLS.items():
-        merged = merged.withColumn(c, F.lit(None).cast(t))
-    merged = merged.select(*LEDGER_COLUMNS, *[f"_o_{c}" for c in PICK_CELLS])
-    version = table.write(merged)
-    write_text_marker(spark, f"{table.path(version)}/{BATCH_MARKER}", str(batch_id))
+        if c not in merged.columns:
+            merged = merged.withColumn(c, F.lit(None).cast(t))
+    table.write(merged.select(*LEDGER_COLUMNS, *[f"_o_{c}" for c in PICK_CELLS]))
 
 
 def start_ledger_stream(

@@ -2,10 +2,9 @@
 
 Each micro-batch decodes its requests, answers the valid ones for races with
 model scores with that race's picks, records error records for the rest, and
-upserts the picks of uploading requests into the ledger. Responses are
-written to a folder per batch id, and a batch replayed after a restart finds
-its committed responses and writes nothing; redelivered request ids are
-dropped by checkpointed streaming state.
+upserts the picks of uploading requests into the ledger. Responses, with
+the reason of each error, are written to a folder per batch id after the
+ledger; redelivered request ids are dropped by checkpointed streaming state.
 """
 
 from __future__ import annotations
@@ -54,20 +53,19 @@ def answer(requests: DataFrame, picks: DataFrame) -> DataFrame:
 
 
 def handle_batch(spark: SparkSession, out: str, picks: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    responses = f"{out}/responses/batch_id={batch_id}"
-    if complete_attempts(spark, responses):
-        return
+    """Record the picks, then the responses. After a stop in between, the
+    replayed batch does both again: the ledger stays the same, and of several
+    response attempts one is read."""
     answered = answer(batch, picks).cache()
     try:
-        answered.select(*RESPONSE_COLUMNS).write.parquet(new_attempt(responses))
+        answered.count()
         uploads = answered.where((F.col("status") == "ok") & F.col("upload"))
-        if uploads.isEmpty():
-            return
-        order = F.struct("received_at", "request_id")
-        updates = uploads.select(*PREDICTION_COLUMNS, order.alias("_order"))
-        table = VersionedTable(spark, f"{out}/ledger")
-        stored = table.read(LEDGER)
-        write_ledger(spark, f"{out}/ledger", fold_into_ledger(stored, updates, order="_order"))
+        if not uploads.isEmpty():
+            order = F.struct("received_at", "request_id")
+            updates = uploads.select(*PREDICTION_COLUMNS, order.alias("_order"))
+            stored = VersionedTable(spark, f"{out}/ledger").read(LEDGER)
+            write_ledger(spark, f"{out}/ledger", fold_into_ledger(stored, updates, order="_order"))
+        answered.select(*RESPONSE_COLUMNS, "error").write.parquet(new_attempt(f"{out}/responses/batch_id={batch_id}"))
     finally:
         answered.unpersist()
 

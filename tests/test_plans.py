@@ -28,10 +28,10 @@ def test_no_python_and_no_cartesian_product(spark, sf001, job):
         assert bad not in plan, bad
 
 
-def test_practice_chain_shuffles_twice(spark, sf001):
-    """Laps are shuffled once to drop copies and once by race; every later
-    window, aggregate and pivot of the practice chain reuses that partitioning."""
+def test_practice_chain_shuffles_once(spark, sf001):
+    """Laps are shuffled once, by race; dropping copies and every later window,
+    aggregate and pivot of the practice chain reuse that partitioning."""
     plan = _plan(sessions.practice_pace(spark, sf001))
-    assert plan.count("Exchange ") == 2
+    assert plan.count("Exchange ") == 1
     plan_text = sessions.practice_pace(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan_text.count("RepartitionByExpression") == 1
