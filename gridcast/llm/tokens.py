@@ -24,7 +24,7 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids, without special tokens."""
 
-    def __init__(self, content: str, most_words: int = 600_000):
+    def __init__(self, content: str, most_words: int = 2_000_000):
         self.tokenizer = Tokenizer.from_str(content)
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters: dict[int, str] = {}
