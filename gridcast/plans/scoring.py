@@ -73,6 +73,25 @@ def fit_temperature(spark: SparkSession, base: str) -> DataFrame:
     return calibration.fit_temperature(labelled_scores(RaceData(spark, base)))
 
 
+def calibration_report(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted next to observed win rate per model and tenth of the score
+    range, before and after scaling by the model's own fitted temperature."""
+    scored = labelled_scores(RaceData(spark, base))
+    fitted = calibration.fit_temperature(scored).select("model", "temperature")
+    score = F.greatest(F.lit(1e-7), F.least(F.lit(1 - 1e-7), F.col("score")))
+    rows = scored.select("model", "label", score.alias("q")).join(fitted, "model")
+    scaled = 1 / (1 + F.exp(-F.log(F.col("q") / (1 - F.col("q"))) / F.col("temperature")))
+    # Compare with k/10 rather than multiply: 10 * 0.7 and the like round to the wrong side.
+    bin_number = sum(((F.col("q") >= k / 10).cast("int") for k in range(2, 10)), (F.col("q") >= 0.1).cast("int"))
+    return rows.groupBy("model", bin_number.alias("bin")).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.sum("label").cast("bigint").alias("wins"),
+        F.avg("q").alias("raw_rate"),
+        F.avg(scaled).alias("calibrated_rate"),
+        F.avg("label").alias("observed_rate"),
+    )
+
+
 def holdout_evaluation(
     spark: SparkSession, base: str, from_year: int = 2025, temperature: float = 2.0
 ) -> DataFrame:

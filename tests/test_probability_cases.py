@@ -142,3 +142,17 @@ def test_absent_ledger_reads_empty_and_missing_columns_null(spark, tmp_path):
     VersionedTable(spark, store).write(partial)
     row = read_ledger(spark, store).first()
     assert row["event_name"] == "GP" and row["actual_winner"] is None and row["gbt_correct"] is None
+
+
+def test_calibration_bins_hold_every_labelled_score(spark, sf001):
+    from gridcast.plans import scoring
+    from gridcast.plans.base import RaceData
+
+    report = scoring.calibration_report(spark, sf001).collect()
+    labelled = scoring.labelled_scores(RaceData(spark, sf001)).select("model", "score", "label").collect()
+    for row in report:
+        low, high = row["bin"] / 10, (row["bin"] + 1) / 10 if row["bin"] < 9 else 2
+        own = [r for r in labelled if r["model"] == row["model"] and low <= r["score"] < high]
+        assert (row["entries"], row["wins"]) == (len(own), sum(r["label"] for r in own))
+        assert abs(row["observed_rate"] - row["wins"] / row["entries"]) < 1e-12
+    assert sum(r["entries"] for r in report) == len(labelled)
