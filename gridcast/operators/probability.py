@@ -130,16 +130,28 @@ def backtest(scores: DataFrame, races: DataFrame, winners: DataFrame) -> DataFra
 def roc_auc(labelled: DataFrame, score: str = "score", label: str = "label", group: str = "model") -> DataFrame:
     """Area under the ROC curve per group, ties counting one half.
 
-    Rows are first reduced to one row per distinct (group, score) with the
-    counts of positives and negatives, so only the distinct score values are
-    ordered: AUC = sum over scores of pos * (negatives below + neg / 2) / (P * N).
+    Scores are probabilities. Rows are first reduced to one row per distinct
+    (group, score) with the counts of positives and negatives:
+    AUC = sum over scores of pos * (negatives below + neg / 2) / (P * N).
+    Negatives below are counted in two steps, by narrow ranges of the score's
+    log-odds and inside each range, so no task orders all scores.
     """
+    p = F.col(score)
+    log_odds = F.floor(F.log(F.try_divide(p, 1 - p)) * 64).cast("long")
+    span = F.when(p <= 0, -1_000_000).when(p >= 1, 1_000_000).otherwise(log_odds)
     counts = labelled.groupBy(group, score).agg(
         F.sum(F.col(label).cast("long")).alias("_pos"),
         F.sum((1 - F.col(label)).cast("long")).alias("_neg"),
+    ).withColumn("_span", F.coalesce(span, F.lit(-2_000_000)))
+    earlier = Window.partitionBy(group).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = counts.groupBy(group, "_span").agg(F.sum("_neg").alias("_n"))
+    spans = spans.select(
+        F.col(group).alias("_group"), F.col("_span").alias("_at"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    inside = Window.partitionBy(group, "_span").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.join(spans, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_span") == F.col("_at"))).withColumn(
+        "_neg_below", F.col("_before") + F.coalesce(F.sum("_neg").over(inside), F.lit(0))
     )
-    below = Window.partitionBy(group).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
     agg = counts.groupBy(group).agg(
         F.sum("_pos").cast("bigint").alias("positives"),
         F.sum("_neg").cast("bigint").alias("negatives"),

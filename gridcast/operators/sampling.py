@@ -42,12 +42,13 @@ def recency_oversample(
 
 
 def stratified_rank(
-    df: DataFrame, keys: Sequence[str], label: str, seed: int = 42, buckets: int = 64
+    df: DataFrame, keys: Sequence[str], label: str, seed: int = 42, bits: int = 12
 ) -> DataFrame:
     """Adds ``_rank`` (0-based, seeded order within the row's class) and
-    ``_class_n`` (class size). Independent of row order and partitioning."""
+    ``_class_n`` (class size). Independent of row order and partitioning, and of the
+    number of buckets, which are the leading ``bits`` of the rows' hashes."""
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
-    d = df.withColumns({"_h": h, "_b": F.pmod(h, F.lit(buckets))})
+    d = df.withColumns({"_h": h, "_b": F.shiftrightunsigned(h, 64 - bits)})
     counts = d.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     w_before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumns(

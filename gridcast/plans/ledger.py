@@ -7,7 +7,10 @@ and readers take the newest complete one.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from gridcast import RACE
 from gridcast.operators import ledger as lg
@@ -15,35 +18,45 @@ from gridcast.operators import sessions
 from gridcast.plans.base import RaceData
 from gridcast.schemas import LEDGER, LEDGER_COLUMNS
 from gridcast.session import scratch_path
-from gridcast.sources.exports import publish_exports, read_export
+from gridcast.sources.exports import export_text, latest_export, publish_exports, read_export
 from gridcast.sources.tables import VersionedTable, empty_frame
 
+log = logging.getLogger(__name__)
+
+
+STORED_LEDGER = T.StructType([*LEDGER.fields, *[T.StructField(p, T.DoubleType()) for p in lg.PLACES.values()]])
+
+
+def read_stored(spark: SparkSession, store: str) -> DataFrame:
+    """Newest complete ledger version with the update numbers of its cells; an
+    empty one when none exists. Columns that a version lacks read as null."""
+    df = VersionedTable(spark, store).read(STORED_LEDGER)
+    return empty_frame(spark, STORED_LEDGER) if df is None else df.select(*STORED_LEDGER.names)
+
 
 def read_ledger(spark: SparkSession, store: str) -> DataFrame:
-    """Newest complete ledger version; an empty ledger when none exists.
-    A version written without some ledger column reads it as null."""
-    df = VersionedTable(spark, store).read(LEDGER)
-    return empty_frame(spark, LEDGER) if df is None else df.select(*LEDGER_COLUMNS)
+    """Newest complete ledger version; an empty ledger when none exists."""
+    return read_stored(spark, store).select(*LEDGER_COLUMNS)
 
 
 def write_ledger(spark: SparkSession, store: str, ledger: DataFrame) -> DataFrame:
     """Write ``ledger`` as the next complete version and return it as stored."""
     table = VersionedTable(spark, store)
-    v = table.write(ledger.select(*LEDGER_COLUMNS))
-    return table.read(LEDGER, v).select(*LEDGER_COLUMNS)
+    v = table.write(ledger.select(*[c for c in STORED_LEDGER.names if c in ledger.columns]))
+    return table.read(STORED_LEDGER, v).select(*LEDGER_COLUMNS)
 
 
-def upsert(spark: SparkSession, store: str, updates: DataFrame, order: str = "update_id") -> DataFrame:
-    """Apply pick updates to the stored ledger and store the result."""
-    current = VersionedTable(spark, store).read(LEDGER)
-    return write_ledger(spark, store, lg.ledger_upsert(current, updates, order))
+def upsert(
+    spark: SparkSession, store: str, updates: DataFrame, order: str = "update_id", forecast: bool = False
+) -> DataFrame:
+    """Apply pick updates, or new forecasts, to the stored ledger and store the result."""
+    return write_ledger(spark, store, lg.merge_ordered(read_stored(spark, store), updates, order, forecast))
 
 
 def settle(spark: SparkSession, store: str, data: RaceData) -> DataFrame:
     """Settle the stored ledger against the race results and store it."""
     winners = sessions.race_winners(data.race_rows)
-    settled = lg.ledger_settle(read_ledger(spark, store), winners, data.race_rows)
-    return write_ledger(spark, store, settled)
+    return write_ledger(spark, store, lg.ledger_settle(read_stored(spark, store), winners, data.race_rows))
 
 
 # ------------------------------------------------------------------- jobs
@@ -107,24 +120,37 @@ def running_position_mae(spark: SparkSession, base: str) -> DataFrame:
     return scorecard_of(RaceData(spark, base)).select(*RACE, "gbt_pos_mae_cumul", "mlp_pos_mae_cumul")
 
 
-def scorecard(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Settle the ledger (a new version), store the scorecard and publish the
-    text exports of ledger and scorecard; return the scorecard."""
+def stored_scorecard(spark: SparkSession, base: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Settle the ledger under ``out`` (a new version) and store its scorecard."""
     data = RaceData(spark, base)
+    upsert(spark, f"{out}/ledger", data.landed.pick_updates)
+    settled = settle(spark, f"{out}/ledger", data)
+    card, table = lg.scorecard(settled), VersionedTable(spark, f"{out}/scorecard")
+    return settled, table.read(card.schema, table.write(card))
+
+
+def scorecard(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Settle the ledger, store the scorecard and publish the text exports of
+    both; return the scorecard. It is stored first, so a failed export is
+    logged and costs no metrics."""
     out = out or scratch_path(spark, "scorecard")
-    store = f"{out}/ledger"
-    upsert(spark, store, data.landed.pick_updates)
-    settled = settle(spark, store, data)
-    card = lg.scorecard(settled)
-    card.write.mode("errorifexists").parquet(f"{out}/scorecard")
-    card = spark.read.parquet(f"{out}/scorecard")
-    publish_exports(spark, f"{out}/exports", ledger=settled, scorecard=card)
+    settled, card = stored_scorecard(spark, base, out)
+    try:
+        publish_exports(spark, f"{out}/exports", ledger=settled, scorecard=card)
+    except Exception:
+        log.exception("the exports under %s could not be replaced", out)
     return card
 
 
-def report_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Publish the ledger and scorecard as text tables (replacing earlier
-    exports) and return the scorecard export as read back."""
+def report_export(
+    spark: SparkSession, base: str, out: str | None = None, importance: DataFrame | None = None
+) -> DataFrame:
+    """Publish ledger, scorecard and, if given, a feature-importance table as
+    text tables (replacing earlier exports) and return the scorecard's as read
+    back. An empty ledger replaces nothing."""
     out = out or scratch_path(spark, "report")
-    scorecard(spark, base, out)
+    settled, card = stored_scorecard(spark, base, out)
+    publish_exports(spark, f"{out}/exports", ledger=settled, scorecard=card, feature_importance=importance)
+    if latest_export(spark, f"{out}/exports/scorecard") is None:
+        return export_text(card)
     return read_export(spark, f"{out}/exports", "scorecard")

@@ -8,7 +8,7 @@ import logging
 import math
 import random
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +22,9 @@ from gridcast.plans.base import RaceData
 from gridcast.plans.features import build_live_features, build_training_features, vocabulary_of
 from gridcast.plans.results import build_results, build_snapshot
 from gridcast.schemas import FEATURES
-from gridcast.session import checkpoint_dir, materialize, scratch_path
+from gridcast.session import materialize, scratch_path
 from gridcast.sources import bundle as bundles
-from gridcast.sources.tables import complete_attempts, fingerprint, new_attempt, write_text_marker
+from gridcast.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -60,21 +60,6 @@ class Training:
         """Whether the training seasons hold both winners and non-winners."""
         return self.train.select("is_winner").distinct().count() == 2
 
-    def trees(self, params: dict | None = None):
-        """The tree model fitted on every training row; reused from the
-        shared model cache when the same tables and settings produced one."""
-        tag = repr(sorted((params or {}).items()))
-        fp = training_fingerprint(self.spark, self.base, self.last_year)
-        root = f"{checkpoint_dir(self.spark)}/gridcast/model-cache/{fp}/trees-{fingerprint(self.spark, [], tag)}"
-        done = complete_attempts(self.spark, root)
-        if done:
-            return GBTClassificationModel.load(f"{done[0]}/model")
-        model = fit_gbt(self.train, params)
-        attempt = new_attempt(root)
-        model.write().save(f"{attempt}/model")
-        write_text_marker(self.spark, f"{attempt}/_SUCCESS")
-        return model
-
 
 def fit_gbt(train: DataFrame, params: dict | None = None):
     return models.fit_boosted_trees(train, FEATURES, weight="weight", params=params)
@@ -139,12 +124,11 @@ def standardize(spark: SparkSession, base: str, last_year: int = LAST_TRAINING_Y
 
 def fit_boosted_trees(spark: SparkSession, base: str, params: dict | None = None) -> DataFrame:
     """Fit the tree model on every training row (seasons up to 2024) and
-    score the later rows. A model fitted with the same settings on the same
-    landed tables is reused from the shared model cache."""
+    score the later rows."""
     t = Training(spark, base)
     if not t.trainable:
         return _no_model(t.test)
-    return score_gbt(t.trees(params), t.test).select(*KEY, "p_win")
+    return score_gbt(fit_gbt(t.train, params), t.test).select(*KEY, "p_win")
 
 
 def fit_network(spark: SparkSession, base: str) -> DataFrame:
@@ -161,108 +145,66 @@ def _no_model(rows: DataFrame) -> DataFrame:
     return rows.select(*KEY, F.lit(None).cast("double").alias("p_win"))
 
 
-class UntrainableError(ValueError):
-    """The training seasons lack winners or non-winners."""
-
-
 def _labelled(scored: DataFrame, model: str) -> DataFrame:
     return scored.select(
         F.lit(model).alias("model"), F.col("p_win").alias("score"), F.col("is_winner").alias("label")
     )
 
 
-def fit_bundle(t: Training, calibration_fraction: float = 0.2, seed: int = 42) -> dict:
-    """Fit both models on every training row, and their temperatures on
-    held-out training races (whole races) scored by models fitted without
-    those races. Test seasons are never seen."""
-    rows = sampling.race_split(t.train, calibration_fraction, seed, "_calib")
-    fit_rows, calib_rows = rows.where(~F.col("_calib")), rows.where(F.col("_calib"))
-    cal_gbt = fit_gbt(fit_rows)
-    cal_mlp, cal_stats = fit_mlp(fit_rows)
-    scored = _labelled(score_gbt(cal_gbt, calib_rows), "gbt").unionByName(
-        _labelled(score_mlp(cal_mlp, cal_stats, calib_rows), "mlp")
-    )
-    temps = materialize(calibration.fit_temperature(scored))
-    gbt = t.trees()
-    mlp, stats = fit_mlp(t.train)
-    return {
-        "gbt": gbt,
-        "mlp": mlp,
-        "scaler": stats,
-        "vocabulary": t.vocabulary,
-        "temperatures": temps,
-        "trained_at": dt.datetime.now(dt.timezone.utc),
-    }
-
-
-TRAINING_TABLES = ("schedule", "session_results", "laps", "weather", "circuit_markers", "circuits")
-
-
-def training_fingerprint(spark: SparkSession, base: str, last_year: int = LAST_TRAINING_YEAR) -> str:
-    """Digest of the landed inputs and the training settings."""
-    paths = [f"{base.rstrip('/')}/{t}.parquet" for t in TRAINING_TABLES]
-    settings = repr((sorted(models.GBT_DEFAULTS.items()), sorted(models.MLP_DEFAULTS.items()), last_year))
-    return fingerprint(spark, paths, settings)
-
-
-def trained_bundle(spark: SparkSession, base: str, refresh: bool = False) -> tuple[Training, dict]:
-    """The bundle trained on these landed tables with these settings: loaded
-    from the shared model cache when an identical run stored one, otherwise
-    fitted and stored there (like a stored results table, it is rebuilt on
-    ``refresh``)."""
-    t = Training(spark, base)
-    if not t.trainable:
-        raise UntrainableError("no training seasons with both winners and non-winners")
-    root = f"{checkpoint_dir(spark)}/gridcast/model-cache/{training_fingerprint(spark, base)}"
-    if not refresh:
-        try:
-            return t, bundles.load_bundle(spark, root)
-        except FileNotFoundError:
-            pass
-    b = fit_bundle(t)
-    bundles.save_bundle(spark, root, b)
-    return t, bundles.load_bundle(spark, root)
-
-
-def cached_importance(spark: SparkSession, base: str) -> DataFrame:
-    """Feature importance of the cached bundle (computed once, then stored)."""
-    t, b = trained_bundle(spark, base)
-    root = f"{checkpoint_dir(spark)}/gridcast/model-cache/{training_fingerprint(spark, base)}/importance"
-    done = complete_attempts(spark, root)
-    if done:
-        path = done[0]
-    else:
-        path = new_attempt(root)
-        importance_table(b, t.test).write.parquet(path)
-    return spark.read.parquet(path).orderBy(F.desc("importance_gbt"), "feature")
+def fit_models(t: Training, rows: DataFrame) -> dict:
+    """Both models fitted on ``rows``, uncalibrated. Without both winners and
+    non-winners there is nothing to learn, and the models are None."""
+    b = {"gbt": None, "mlp": None, "scaler": {}, "vocabulary": t.vocabulary, "temperatures": None}
+    if t.trainable:
+        b["gbt"] = fit_gbt(rows)
+        b["mlp"], b["scaler"] = fit_mlp(rows)
+    return b | {"trained_at": dt.datetime.now(dt.timezone.utc)}
+
+
+def fit_bundle(t: Training, held_out: float = 0.2, seed: int = 42) -> dict:
+    """Both models fitted on the training races but a share of whole races, and
+    their temperatures fitted on that share. Test seasons are never seen."""
+    rows = materialize(sampling.race_split(t.train, held_out, seed, "_held_out"))
+    b = fit_models(t, rows.where(~F.col("_held_out")))
+    if b["gbt"] is not None:
+        unseen = rows.where("_held_out")
+        scored = _labelled(score_gbt(b["gbt"], unseen), "gbt").unionByName(
+            _labelled(score_mlp(b["mlp"], b["scaler"], unseen), "mlp")
+        )
+        b["temperatures"] = materialize(calibration.fit_temperature(scored))
+    return b
 
 
 def score_bundle(b: dict, rows: DataFrame) -> DataFrame:
     """Long-form win probabilities per row and model: calibrated with the
-    bundle's temperatures and normalised within each race."""
+    bundle's temperatures and normalised within each race; null for a missing
+    model."""
     if "entry_order" not in rows.columns:
         rows = rows.withColumn("entry_order", F.lit(0))
     keep = [c for c in rows.columns if c not in FEATURES]
-    g = score_gbt(b["gbt"], rows).select(*keep, F.lit("gbt").alias("model"), F.col("p_win").alias("score"))
-    m = score_mlp(b["mlp"], b["scaler"], rows).select(
-        *keep, F.lit("mlp").alias("model"), F.col("p_win").alias("score")
+    missing = rows.withColumn("p_win", F.lit(None).cast("double"))
+    g = missing if b["gbt"] is None else score_gbt(b["gbt"], rows)
+    m = missing if b["mlp"] is None else score_mlp(b["mlp"], b["scaler"], rows)
+    both = g.select(*keep, F.lit("gbt").alias("model"), F.col("p_win").alias("score")).unionByName(
+        m.select(*keep, F.lit("mlp").alias("model"), F.col("p_win").alias("score"))
     )
-    both = g.unionByName(m)
-    return prob.normalize_probs(prob.apply_temperature(both, b["temperatures"]))
+    return prob.normalize_probs(prob.apply_temperature(both, 1.0 if b["temperatures"] is None else b["temperatures"]))
 
 
 def importance_table(b: dict, test: DataFrame) -> DataFrame:
-    """Tree importance and the network's permutation importance per feature."""
+    """Tree importance and the network's permutation importance per feature;
+    null for a missing model."""
     spark = test.sparkSession
-    trees = spark.createDataFrame(models.tree_importance(b["gbt"], FEATURES), "feature string, importance_gbt double")
-    z = models.standardize(test, b["scaler"])
-    perm = models.permutation_importance(b["mlp"], z, FEATURES, KEY).withColumnRenamed(
-        "importance", "importance_mlp"
-    )
-    return (
-        trees.join(perm, "feature", "left")
-        .withColumn("trained_at", F.lit(iso_utc_seconds(b["trained_at"])))
-        .orderBy(F.desc("importance_gbt"), "feature")
+    trees = [(f, None) for f in FEATURES] if b["gbt"] is None else models.tree_importance(b["gbt"], FEATURES)
+    table = spark.createDataFrame(trees, "feature string, importance_gbt double")
+    if b["mlp"] is None:
+        table = table.withColumn("importance_mlp", F.lit(None).cast("double"))
+    else:
+        z = materialize(models.standardize(test, b["scaler"]))
+        perm = models.permutation_importance(b["mlp"], z, FEATURES, KEY)
+        table = table.join(perm.withColumnRenamed("importance", "importance_mlp"), "feature", "left")
+    return table.withColumn("trained_at", F.lit(iso_utc_seconds(b["trained_at"]))).orderBy(
+        F.desc("importance_gbt"), "feature"
     )
 
 
@@ -288,50 +230,57 @@ def backtest_table(t: Training, probs: DataFrame) -> DataFrame:
 def train_models(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Train and calibrate both classifiers on seasons up to 2024, save them
     as one versioned bundle with the feature-importance table, and backtest
-    them on the completed races of later seasons."""
+    them on the completed races of later seasons. Running it again into the
+    same ``out`` adds new versions."""
     out = out or scratch_path(spark, "training")
-    t, b = trained_bundle(spark, base)
+    t = Training(spark, base)
+    b = fit_bundle(t)
     version = bundles.save_bundle(spark, f"{out}/bundle", b)
     log.info("saved model bundle version %d", version)
-    cached_importance(spark, base).write.mode("errorifexists").parquet(f"{out}/feature_importance")
+    VersionedTable(spark, f"{out}/feature_importance").write(importance_table(b, t.test))
     order = t.data.completed_race_rows.select(*KEY, "entry_order")
     bt = backtest_table(t, score_bundle(b, t.test.join(order, KEY, "left")))
-    bt.write.mode("errorifexists").parquet(f"{out}/backtest")
-    return spark.read.parquet(f"{out}/backtest")
+    stored = VersionedTable(spark, f"{out}/backtest")
+    return stored.read(bt.schema, stored.write(bt))
 
 
-def score_models(spark: SparkSession, base: str) -> DataFrame:
-    """Calibrated, normalised win probability of every qualifying-snapshot
-    row from both models trained on seasons up to 2024."""
-    t, b = trained_bundle(spark, base)
-    live = build_live_features(build_snapshot(t.data), t.results, t.vocabulary)
+def score_models(spark: SparkSession, base: str, bundle: str | None = None) -> DataFrame:
+    """Calibrated, normalised win probability of every qualifying-snapshot row
+    from both models: those saved under ``bundle``, or else models trained on
+    seasons up to 2024."""
+    t = Training(spark, base)
+    b = bundles.load_bundle(spark, bundle) if bundle else fit_bundle(t)
+    live = build_live_features(build_snapshot(t.data), t.results, b["vocabulary"])
     return score_bundle(b, live).select(*KEY, "model", "win_prob")
 
 
-def feature_importance(spark: SparkSession, base: str) -> DataFrame:
-    """Importance of each feature for both trained models."""
-    return cached_importance(spark, base)
+def feature_importance(spark: SparkSession, base: str, bundle: str | None = None) -> DataFrame:
+    """Importance of each feature for both models: those saved under
+    ``bundle``, or else models fitted on every training row."""
+    t = Training(spark, base)
+    return importance_table(bundles.load_bundle(spark, bundle) if bundle else fit_models(t, t.train), t.test)
 
 
 def model_bundle(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Save both models with scaler, vocabulary and temperatures as a new
-    bundle version, load it back, and report per model whether the loaded
-    copy scores the test rows exactly as the fitted one."""
+    bundle version, load it back, and report per model how far the loaded
+    copy's scores of the test rows are from those of the fitted one."""
     root = root or scratch_path(spark, "bundle")
-    t, b = trained_bundle(spark, base)
-    version = bundles.save_bundle(spark, root, b)
-    loaded = bundles.load_bundle(spark, root, version)
-    before = score_bundle(b, t.test).select(*KEY, "model", F.col("win_prob").alias("p0"))
-    after = score_bundle(loaded, t.test).select(*KEY, "model", F.col("win_prob").alias("p1"))
+    t = Training(spark, base)
+    fitted = fit_bundle(t)
+    version = bundles.save_bundle(spark, root, fitted)
+    return compare_bundles(fitted, bundles.load_bundle(spark, root, version), t.test).withColumn("version", F.lit(version))
+
+
+def compare_bundles(fitted: dict, loaded: dict, rows: DataFrame) -> DataFrame:
+    """Per model: its temperature, the rows scored and the largest difference."""
+    before = score_bundle(fitted, rows).select(*KEY, "model", F.col("win_prob").alias("p0"))
+    after = score_bundle(loaded, rows).select(*KEY, "model", F.col("win_prob").alias("p1"))
     same = before.join(after, KEY + ["model"], "full").groupBy("model").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(F.abs(F.col("p0") - F.col("p1"))).alias("max_abs_diff"),
     )
-    return (
-        loaded["temperatures"].select("model", "temperature")
-        .join(same, "model", "left")
-        .withColumn("version", F.lit(version))
-    )
+    return loaded["temperatures"].select("model", "temperature").join(same, "model", "left")
 
 
 # ------------------------------------------------------------------ tuning

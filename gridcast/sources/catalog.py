@@ -21,8 +21,8 @@ def _quote(name: str) -> str:
 
 def declare_tables(spark: SparkSession, exports: str, database: str | None = None) -> DataFrame:
     """CREATE TABLE IF NOT EXISTS for each export, with the columns read from
-    the newest export's header (all text). Declaring again changes nothing. Returns
-    one row per table with its location, column count and row count."""
+    the newest export's header (all text). Declaring again changes nothing but the
+    location, which follows the newest export. Returns one row per table with its location, column count and row count."""
     rows = []
     for table, folder in TABLES.items():
         path = latest_export(spark, f"{exports}/{folder}")
@@ -33,6 +33,7 @@ def declare_tables(spark: SparkSession, exports: str, database: str | None = Non
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING csv "
             f"OPTIONS (header 'true', escape '\"') LOCATION '{path}'"
         )
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         n = spark.sql(f"SELECT count(*) AS n FROM {name}").first()["n"]
         rows.append((table, path, len(columns), int(n)))
     return spark.createDataFrame(rows, "table_name string, location string, columns int, row_count bigint").withColumn(

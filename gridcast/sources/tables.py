@@ -6,7 +6,6 @@ through the Hadoop FileSystem of the Spark session.
 
 from __future__ import annotations
 
-import hashlib
 import re
 import uuid
 
@@ -80,11 +79,13 @@ class VersionedTable:
         v = self.versions()
         return v[-1] if v else None
 
-    def write(self, df: DataFrame, partition_by: list[str] | None = None, kind: str = "parquet") -> int:
+    def write(
+        self, df: DataFrame, partition_by: list[str] | None = None, kind: str = "parquet", options: dict | None = None
+    ) -> int:
         """Write ``df`` completely as the next version and return its number."""
         taken = [int(m.group(1)) for n in list_dirs(self.spark, self.root) if (m := _VERSION.match(n))]
         version = (max(taken) + 1) if taken else 1
-        w = df.write.mode("errorifexists")
+        w = df.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.format(kind).save(self.path(version))
@@ -127,25 +128,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
 
 
-def fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
-    """A digest of the files under ``paths`` (names, sizes, modification
-    times) and ``extra``: equal digests mean unchanged inputs."""
-    h = hashlib.sha1(extra.encode("utf-8"))
-    for path in paths:
-        fs, p = hadoop_fs(spark, path)
-        if not fs.exists(p):
-            h.update(f"{path}:absent".encode())
-            continue
-        it = fs.listFiles(p, True)
-        items = []
-        while it.hasNext():
-            s = it.next()
-            items.append(f"{s.getPath().toString()}:{s.getLen()}:{s.getModificationTime()}")
-        for item in sorted(items):
-            h.update(item.encode("utf-8"))
-    return h.hexdigest()[:20]
-
-
 def read_text_marker(spark: SparkSession, path: str) -> str:
     """The text of a small marker file (read directly: Spark's readers skip
     files whose names start with an underscore)."""

@@ -10,61 +10,17 @@ nothing. Redelivered update ids are dropped by checkpointed streaming state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridcast import RACE
-from gridcast.operators.ledger import PICK_CELLS, SETTLEMENT_CELLS
-from gridcast.plans.ledger import read_ledger
+from gridcast.plans.ledger import read_ledger, upsert
 from gridcast.schemas import LEDGER_COLUMNS
 from gridcast.session import scratch_path
-from gridcast.sources.tables import VersionedTable
 from gridcast.streaming.sources import dedupe_stream, read_stream
 
 
-def _ordered_fold(updates: DataFrame, order: str) -> DataFrame:
-    """Per race and cell: the latest non-null value and the update id that set it."""
-    aggs = []
-    for c in PICK_CELLS:
-        o = F.when(F.col(c).isNotNull(), F.col(order))
-        aggs += [F.max_by(F.col(c), o).alias(c), F.max(o).alias(f"_o_{c}")]
-    return updates.groupBy(*RACE).agg(*aggs)
-
-
-def merge_ordered(stored: DataFrame | None, updates: DataFrame, order: str = "update_id") -> DataFrame:
-    """Merge updates into a stored ledger that carries per-cell update ids."""
-    new = _ordered_fold(updates, order)
-    if stored is None:
-        return new
-    joined = stored.alias("o").join(new.alias("n"), RACE, "full")
-    cols = [*RACE]
-    for c in PICK_CELLS:
-        take_new = F.col(f"n._o_{c}").isNotNull() & (
-            F.col(f"o._o_{c}").isNull() | (F.col(f"n._o_{c}") >= F.col(f"o._o_{c}"))
-        )
-        cols.append(F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c))
-        cols.append(F.when(take_new, F.col(f"n._o_{c}")).otherwise(F.col(f"o._o_{c}")).alias(f"_o_{c}"))
-    cols += [F.col(f"o.{c}") for c in SETTLEMENT_CELLS if c in stored.columns]
-    return joined.select(*cols)
-
-
 def apply_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch into the ledger as a new version.
-
-    A replayed batch is merged again, which changes nothing. Cells of a ledger
-    that another writer stored carry no update id and count as older than any
-    update; settled results stay.
-    """
-    table = VersionedTable(spark, store)
-    version = table.latest_version()
-    stored = None if version is None else spark.read.parquet(table.path(version))
-    if stored is not None:
-        missing = [c for c in PICK_CELLS if f"_o_{c}" not in stored.columns]
-        stored = stored.withColumns({f"_o_{c}": F.lit(None).cast("bigint") for c in missing})
-    merged = merge_ordered(stored, batch)
-    for c, t in SETTLEMENT_CELLS.items():
-        if c not in merged.columns:
-            merged = merged.withColumn(c, F.lit(None).cast(t))
-    table.write(merged.select(*LEDGER_COLUMNS, *[f"_o_{c}" for c in PICK_CELLS]))
+    """Merge one micro-batch into the ledger as a new version. A replayed batch
+    is merged again, which changes nothing."""
+    upsert(spark, store, batch)
 
 
 def start_ledger_stream(

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 from gridcast import RACE
 from gridcast.functions.requests import decode_requests
 from gridcast.functions.scalars import iso_utc
-from gridcast.operators.ledger import ledger_upsert as fold_into_ledger
 from gridcast.plans.base import RaceData
-from gridcast.plans.ledger import write_ledger
+from gridcast.plans.ledger import upsert
 from gridcast.plans.predict import PREDICTION_COLUMNS, predictions, race_events
 from gridcast.plans.scoring import calibrated_probs
-from gridcast.schemas import LEDGER, struct
+from gridcast.schemas import struct
 from gridcast.session import materialize, scratch_path
-from gridcast.sources.tables import VersionedTable, complete_attempts, empty_frame, list_dirs, new_attempt
+from gridcast.sources.tables import complete_attempts, empty_frame, list_dirs, new_attempt
 from gridcast.streaming.sources import dedupe_stream, read_stream
 
 RESPONSE_SCHEMA = struct(
@@ -63,8 +62,7 @@ def handle_batch(spark: SparkSession, out: str, picks: DataFrame, batch: DataFra
         if not uploads.isEmpty():
             order = F.struct("received_at", "request_id")
             updates = uploads.select(*PREDICTION_COLUMNS, order.alias("_order"))
-            stored = VersionedTable(spark, f"{out}/ledger").read(LEDGER)
-            write_ledger(spark, f"{out}/ledger", fold_into_ledger(stored, updates, order="_order"))
+            upsert(spark, f"{out}/ledger", updates, "_order", forecast=True)
         answered.select(*RESPONSE_COLUMNS, "error").write.parquet(new_attempt(f"{out}/responses/batch_id={batch_id}"))
     finally:
         answered.unpersist()

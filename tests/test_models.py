@@ -5,10 +5,11 @@ as the fitted one."""
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.operators import models, probability
+from gridcast.operators import models, probability, sampling
 from gridcast.plans import models as jobs
 from gridcast.plans import scoring
 from gridcast.schemas import FEATURES
+from gridcast.sources.bundle import load_bundle, save_bundle
 
 
 def _auc(df, score="p_win", label="is_winner"):
@@ -72,21 +73,27 @@ def test_network_on_unseen_seasons(spark, sf001):
     assert _auc(joined) >= 0.75
 
 
-def test_scores_sum_to_one_and_beat_pole_control(spark, sf001):
-    probs = jobs.score_models(spark, sf001)
+@pytest.fixture(scope="module")
+def trained(spark, sf001, tmp_path_factory):
+    out = str(tmp_path_factory.mktemp("training"))
+    return out, jobs.train_models(spark, sf001, out=out)
+
+
+def test_scores_sum_to_one_and_beat_pole_control(spark, sf001, trained):
+    out, backtest = trained
+    probs = jobs.score_models(spark, sf001, bundle=f"{out}/bundle")
     sums = probs.where(F.col("win_prob").isNotNull()).groupBy("series_id", "year", "round", "model").agg(
         F.sum("win_prob").alias("s")
     )
-    assert sums.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
-    backtest = jobs.train_models(spark, sf001)
+    assert sums.count() > 0 and sums.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
     pole = scoring.holdout_evaluation(spark, sf001).where("model = 'pole'").first()["accuracy"]
     settled = backtest.where(F.col("actual_winner").isNotNull())
     acc = settled.agg(F.avg("gbt_correct")).first()[0]
     assert acc >= pole - 0.05
 
 
-def test_importance(spark, sf001):
-    imp = jobs.feature_importance(spark, sf001).collect()
+def test_importance(spark, sf001, trained):
+    imp = jobs.feature_importance(spark, sf001, bundle=f"{trained[0]}/bundle").collect()
     assert len(imp) == len(FEATURES) == 29
     assert sum(r["importance_gbt"] for r in imp) == pytest.approx(1.0)
     assert all(r["importance_gbt"] >= 0 for r in imp)
@@ -95,7 +102,36 @@ def test_importance(spark, sf001):
     assert imp[0]["trained_at"].endswith("Z")
 
 
-def test_bundle_round_trip(spark, sf001):
-    out = jobs.model_bundle(spark, sf001).collect()
-    assert {r["model"] for r in out} == {"gbt", "mlp"}
-    assert all(r["max_abs_diff"] == 0.0 for r in out)
+def test_loaded_bundle_scores_like_the_fitted_one(spark, sf001, tmp_path, monkeypatch):
+    t = jobs.Training(spark, sf001)
+    monkeypatch.setattr(jobs, "fit_gbt", lambda rows: models.fit_boosted_trees(rows, FEATURES, params={"maxIter": 10}))
+    monkeypatch.setitem(models.MLP_DEFAULTS, "max_epochs", 2)
+    fitted = jobs.fit_bundle(t)
+    save_bundle(spark, str(tmp_path), fitted)
+    found = jobs.compare_bundles(fitted, load_bundle(spark, str(tmp_path)), t.test).collect()
+    assert {r["model"] for r in found} == {"gbt", "mlp"}
+    assert all(r["rows"] == t.test.count() and r["max_abs_diff"] == 0.0 for r in found)
+
+    save_bundle(spark, str(tmp_path), fitted | {"mlp": None})
+    counts = jobs.score_bundle(load_bundle(spark, str(tmp_path)), t.test).groupBy("model").agg(F.count("win_prob")).collect()
+    assert dict(map(tuple, counts)) == {"gbt": t.test.count(), "mlp": 0}
+
+
+def test_seasons_without_training_rows_give_null_scores(spark, sf0001):
+    assert jobs.score_models(spark, sf0001).where("win_prob is not null").count() == 0
+    assert jobs.train_models(spark, sf0001).where("predicted_winner_gbt is not null").count() == 0
+
+
+def test_split_does_not_depend_on_the_number_of_buckets(spark):
+    rows = spark.range(500).withColumn("is_winner", (F.col("id") % 7 == 0).cast("int"))
+    ranks = [sorted(sampling.stratified_rank(rows, ["id"], "is_winner", bits=b).collect()) for b in (2, 9)]
+    assert ranks[0] == ranks[1]
+
+
+def test_auc_counts_every_pair(spark):
+    # Scores made up for the test: the ends of the range, ties and close values.
+    values = [0.0, 1e-12, 0.2, 0.2, 0.2000001, 0.5, 0.5, 0.999999, 1.0, 1.0]
+    labels = [0, 1, 0, 1, 0, 1, 0, 0, 1, 0]
+    df = spark.createDataFrame(list(zip(values, labels)), "p_win double, is_winner int")
+    pairs = [(p > n) + (p == n) / 2 for p, a in zip(values, labels) if a for n, b in zip(values, labels) if not b]
+    assert _auc(df) == pytest.approx(sum(pairs) / len(pairs), abs=1e-12)

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from gridcast.operators.probability import backtest
 from gridcast.plans import predict
-from gridcast.plans.ledger import read_ledger, write_ledger
+from gridcast.plans import ledger as ledger_jobs
+from gridcast.plans.base import RaceData
+from gridcast.plans.ledger import read_ledger, upsert, write_ledger
+from gridcast.sources import catalog
+from gridcast.sources.exports import read_export
 from gridcast.sources.landed import read_landed
 from gridcast.sources.tables import VersionedTable
 from gridcast.streaming import ledger_stream, request_stream
@@ -61,3 +65,63 @@ def test_backtest_keeps_races_without_any_score(spark):
     winners = spark.createDataFrame([(1, 2025, 1, "AAA")], f"{RACE}, winner string")
     found = backtest(scores, races, winners).collect()
     assert [(r["predicted_winner_gbt"], r["gbt_correct"]) for r in found] == [(None, 0)]
+
+
+def test_old_updates_change_nothing_whoever_wrote_last(spark, sf0001, tmp_path):
+    data, store = RaceData(spark, sf0001), str(tmp_path / "ledger")
+    updates = data.landed.pick_updates
+    middle = updates.agg(F.expr("percentile_disc(0.5) within group (order by update_id)")).first()[0]
+    early, late = updates.where(F.col("update_id") <= middle), updates.where(F.col("update_id") > middle)
+    upsert(spark, store, early)
+    ledger_jobs.settle(spark, store, data)
+    ledger_stream.apply_batch(spark, store, late, 0)
+    ledger_jobs.settle(spark, store, data)
+    assert rows(read_ledger(spark, store)) == rows(ledger_jobs.settled_ledger(data))
+    ledger_stream.apply_batch(spark, store, early, 0)
+    upsert(spark, store, early)
+    assert rows(read_ledger(spark, store)) == rows(ledger_jobs.settled_ledger(data))
+
+
+def test_a_forecast_yields_only_to_later_updates(spark, sf0001, tmp_path):
+    # Picks made up for the test.
+    store = str(tmp_path / "ledger")
+    first = RaceData(spark, sf0001).landed.pick_updates.limit(1)
+
+    def pick(number, name):
+        return first.withColumns({"update_id": F.lit(number), "predicted_winner_gbt": F.lit(name)})
+
+    def now():
+        return read_ledger(spark, store).first()["predicted_winner_gbt"]
+
+    for number, name, forecast, expected in [
+        (5, "AAA", False, "AAA"), (0, "BBB", True, "BBB"), (5, "AAA", False, "BBB"), (0, "CCC", True, "CCC"), (6, "DDD", False, "DDD"),
+    ]:
+        upsert(spark, store, pick(number, name), forecast=forecast)
+        assert now() == expected
+
+
+def test_reports_replace_earlier_ones(spark, sf0001, tmp_path):
+    out = str(tmp_path / "report")
+    importance = spark.createDataFrame([("grid_position", 1.0)], "feature string, importance_gbt double")
+    first = rows(ledger_jobs.report_export(spark, sf0001, out, importance))
+    assert rows(ledger_jobs.report_export(spark, sf0001, out)) == first
+    assert read_export(spark, f"{out}/exports", "feature_importance").count() == 1
+    tables = catalog.declare_tables(spark, f"{out}/exports").collect()
+    ledger_jobs.report_export(spark, sf0001, out, importance.union(importance))
+    again = catalog.declare_tables(spark, f"{out}/exports").collect()
+    assert [r["row_count"] for r in tables][1] == 1 and [r["row_count"] for r in again][1] == 2
+
+
+def test_a_failed_export_costs_no_metrics(spark, sf0001, monkeypatch):
+    def stop(*args, **kwargs):
+        raise OSError("no space")
+
+    monkeypatch.setattr(ledger_jobs, "publish_exports", stop)
+    assert ledger_jobs.scorecard(spark, sf0001).count() > 0
+
+
+def test_probability_tables_per_race(spark, sf0001, tmp_path):
+    table = predict.probability_table(spark, sf0001, out=str(tmp_path / "p"))
+    predict.probability_table(spark, sf0001, out=str(tmp_path / "p"))
+    races = table.select("series_id", "year", "round").distinct().count()
+    assert len(list((tmp_path / "p" / "version=00000002").rglob("*.csv"))) == races
