@@ -284,9 +284,18 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, block_sets: int =
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents of ``docs`` without near duplicates: of each component the smallest id stays."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """The documents of ``docs`` without near duplicates, in the same columns.
+
+    Of each component the smallest id stays. Rows that repeat both an id and
+    its text are one document and stay once. Rows without an id belong to no
+    component and stay.
+    """
+    first = near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").count()
+    first = stored(first, "first")
+    kept = docs.join(first.select("doc_id"), "doc_id", "left_semi")
+    if not first.where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "text"])
+    return docs.where("doc_id IS NULL").unionByName(kept)
 
 
 def document_components(spark: SparkSession, base: str) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from gridcast.llm.near_duplicates import connected, links_of_list, near_duplicates, shingle_set
+from gridcast.llm.near_duplicates import connected, links_of_list, near_duplicates, one_of_each, shingle_set
 
 SCHEMA = "doc_id long, text string, rep string, component string"
 
@@ -55,6 +55,16 @@ def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_one_of_each_group_stays(spark):
+    # Made-up texts: a repeated row, a copy, an empty and a null text, a null id and an id with two texts.
+    rows = [(1, "one two"), (1, "one two"), (2, "ONE two"), (3, ""), (4, None), (None, "three"), (5, "four"), (5, "five")]
+    docs = spark.createDataFrame([(text, k, "x", 0) for k, text in rows], "text string, doc_id long, id string, count int")
+    kept = one_of_each(docs)
+    assert kept.columns == docs.columns
+    found = sorted([(r["doc_id"], r["text"]) for r in kept.collect()], key=repr)
+    assert found == sorted({*rows} - {(2, "ONE two")}, key=repr)
+
+
 def test_links_of_a_list_connect_what_belongs_together():
     rng = np.random.default_rng(1)
     base = np.arange(100, dtype=np.uint64)
