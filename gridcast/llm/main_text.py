@@ -3,6 +3,10 @@
 A page becomes a flat list of text blocks. A decision tree, trained on a small
 set of labelled pages, decides from each block's word count and link density,
 those of its neighbours and the elements around it whether it is article text.
+
+Elements such as menus and footers, known by their tag or class name, count by
+how much of the page they leave out: a name on an element that holds the whole
+page says nothing about the blocks inside it.
 """
 
 from __future__ import annotations
@@ -37,24 +41,29 @@ HINTS = re.compile(
     r"|cookies?|consent|notices?|popup|modal|overlay|newsletter|subscribe|signup|login|comments?|replies|disqus|widget|toolbar|pagination)(?:$|[\s_-])",
     re.I,
 )
-FEATURES = ("around", "inside_article", "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after")
+FEATURES = ("left_out", "article", "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after")
 
 
 @dataclass
 class Block:
+    """A run of text. ``frame`` is the number of the nearest element around it
+    that is named like a part of the page's frame, 0 without one."""
+
     text: str
     words: int
     linked: int
-    around: bool
+    frame: int
     inside_article: bool
     main: bool = False
 
 
-def blocks_of(html: str | None) -> list[Block]:
-    """The text blocks of a page, in order, with character references decoded and white space joined."""
+def blocks_of(html: str | None) -> tuple[list[Block], list[int]]:
+    """The text blocks of a page, in order, with character references decoded and
+    white space joined; and for each frame element the one around it."""
     html = UNSEEN.sub(" ", html or "")
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # name, around, article, labelled
+    frames = [0]
+    open_tags: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # name, frame, article, labelled
     parts: list[str] = []
     linked = 0
     in_link = False
@@ -63,9 +72,9 @@ def blocks_of(html: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            _, around, article, main = open_tags[-1]
+            _, frame, article, main = open_tags[-1]
             words = text.count(" ") + 1
-            blocks.append(Block(text, words, min(linked, words), around, article, main))
+            blocks.append(Block(text, words, min(linked, words), frame, article, main))
         parts.clear()
         linked = 0
 
@@ -94,7 +103,8 @@ def blocks_of(html: str | None) -> list[Block]:
             continue
         if name in SELF_ENDING and open_tags[-1][0] == name or open_tags[-1][0] == "p":
             open_tags.pop()
-        _, around, article, main = open_tags[-1]
+        _, frame, article, main = open_tags[-1]
+        around = name in AROUND or (name == "header" and not article)
         if tag[3]:
             for key, *values in ATTRIBUTE.findall(tag[3]):
                 value = "".join(values)
@@ -102,22 +112,39 @@ def blocks_of(html: str | None) -> list[Block]:
                 main = main or key == "data-main"
                 around = around or key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "").lower())
                 around = around or (key in ("class", "id", "role") and bool(HINTS.search(value)))
-        around = around or name in AROUND or (name == "header" and not article)
-        open_tags.append((name, around, article or name in ("article", "main"), main))
+        if around:
+            frames.append(frame)
+            frame = len(frames) - 1
+        open_tags.append((name, frame, article or name in ("article", "main"), main))
     parts.append(html[at:])
     close_block()
-    return blocks
+    return blocks, frames
+
 
+def features_of(blocks: list[Block], frames: list[int]) -> np.ndarray:
+    """One row of FEATURES per block; beyond the ends of a page there are no words.
 
-def features_of(blocks: list[Block]) -> np.ndarray:
-    """One row of FEATURES per block; beyond the ends of a page there are no words."""
+    ``left_out`` is the share of the page's words outside the block's frame
+    element. ``article`` is the share of words in article elements, where words
+    count less the more their frame leaves out; it is negative for blocks outside
+    such elements. Neighbours' words count less in the same way.
+    """
     words = np.array([0, *(b.words for b in blocks), 0], float)
     density = np.array([0, *(b.linked for b in blocks), 0], float) / np.maximum(words, 1)
-    own = [[b.around for b in blocks], [b.inside_article for b in blocks]]
-    return np.column_stack([*np.array(own, float), words[1:-1], density[1:-1], words[:-2], density[:-2], words[2:], density[2:]])
-
-
-def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> tuple | bool:
+    frame = np.array([b.frame for b in blocks], int)
+    article = np.array([b.inside_article for b in blocks], bool)
+    held = np.bincount(frame, words[1:-1], len(frames))
+    for inner in range(len(frames) - 1, 0, -1):
+        held[frames[inner]] += held[inner]
+    total = max(1.0, words.sum())
+    left_out = 1 - held[frame] / total
+    weight = words[1:-1] * (1 - left_out)
+    share = weight[article].sum() / max(1e-9, weight.sum())
+    near = np.concatenate(([0], weight, [0]))
+    return np.column_stack([left_out, np.where(article, share, -share), words[1:-1], density[1:-1], near[:-2], density[:-2], near[2:], density[2:]])
+
+
+def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> tuple | bool:
     """A decision tree as (feature, limit, tree up to the limit, tree above it), or a verdict.
 
     Splits minimise the Gini impurity; equal ones take the first feature.
@@ -150,8 +177,8 @@ def verdicts(tree: tuple | bool, rows: np.ndarray) -> list[bool]:
 
 def train_tree(pages: list[str]) -> tuple | bool:
     """Learn from pages whose main elements carry ``data-main``."""
-    blocks = [blocks_of(page) for page in pages]
-    return grow_tree(np.concatenate([features_of(b) for b in blocks]), np.array([b.main for page in blocks for b in page]))
+    read = [blocks_of(page) for page in pages]
+    return grow_tree(np.concatenate([features_of(*page) for page in read]), np.array([b.main for blocks, _ in read for b in blocks]))
 
 
 def extract_main_text(pages: DataFrame, examples: list[str] = PAGES) -> DataFrame:
@@ -167,8 +194,8 @@ def extract_main_text(pages: DataFrame, examples: list[str] = PAGES) -> DataFram
         for batch in batches:
             texts = []
             for value in batch.column(2):
-                blocks = blocks_of(value.as_py())
-                chosen = verdicts(tree, features_of(blocks)) if blocks else []
+                blocks, frames = blocks_of(value.as_py())
+                chosen = verdicts(tree, features_of(blocks, frames)) if blocks else []
                 texts.append("\n\n".join([b.text for b, main in zip(blocks, chosen) if main]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],

@@ -22,6 +22,17 @@ def test_main_text_leaves_the_frame_out(spark):
     assert [r["n_chars"] for r in found] == [len(r["text"]) for r in found]
 
 
+def test_word_counts_and_neighbours_decide_without_telling_names(spark):
+    # Made-up pages: articles inside elements that are named like a frame, plain notices and footers around them.
+    first = "Ten neighbours carried forty sacks of earth up five flights of stairs, and by the end of June they were eating their own beans and tomatoes."
+    last = "Next year they want to keep chickens, which the town allows as long as there is no rooster and the neighbours on both sides agree in writing."
+    article = f"<div><h1>A garden on the roof</h1><p>{first}</p><p>He agreed.</p><p>{last}</p></div>"
+    around = f"<div><a href=/>Home</a> <a href=/b>Blog</a></div><div>Sign in to save this page for later.</div>{article}<div>Thank you for reading our small paper.</div>"
+    pages = [f'<body class="has-sidebar">{around}</body>', f"<form>{around}</form>", around, f'{around}<div class="sidebar"><p>{first}</p><p>{last}</p></div>']
+    found = extract_main_text(spark.createDataFrame([(k, "u", page) for k, page in enumerate(pages)], "page_id long, url string, html string")).collect()
+    assert [r["text"] for r in found] == [f"A garden on the roof\n\n{first}\n\nHe agreed.\n\n{last}"] * 4
+
+
 def test_sequences_are_filled_without_gaps(spark):
     content = tokenizer_json("word_bpe_49k.json")
     texts = ["Hello, World!! it's 1234", None, "", "naïve Σίσυφος İ é <|endoftext|> a b\tc", "long words " * 60, "long words " * 60]
