@@ -9,7 +9,7 @@ text finds every leaked passage, whatever item it comes from.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import repeat
 
@@ -221,30 +221,61 @@ def scan_benchmark(docs: DataFrame, items: DataFrame, window: int = 10, most_wor
     return merged.select("doc_id", "n_words", covered.alias("n_hit"), "spans", "items")
 
 
-def without_passages(text: str, automaton: ItemAutomaton, most_share: float) -> str | None:
-    """``text`` without the passages that the automaton finds, or None when
-    they cover more than ``most_share`` of its words. Cutting a passage joins
-    what stood around it, so the scan repeats until nothing is found."""
-    total = None
-    cut = 0
-    while True:
-        words = words_of(text)
-        total = len(words) if total is None else total
-        spans, _ = automaton.scan(words)
-        if not spans:
-            return text
-        cut += sum(e - s for s, e in spans)
-        if cut > most_share * total:
-            return None
-        raw = text.encode("utf-8", "surrogatepass")
-        flags = np.frombuffer(raw.lower().translate(WORD_BYTES), np.uint8) != 0x20
-        edges = np.flatnonzero(np.diff(np.concatenate(([False], flags, [False])).astype(np.int8)))
-        begins, ends = edges[::2], edges[1::2]
-        kept, at = [], 0
-        for start, end in spans:
-            kept.append(raw[at : begins[start]])
-            at = ends[end - 1]
-        text = b"".join([*kept, raw[at:]]).decode("utf-8", "surrogatepass")
+def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Word ranges in order, with those that overlap or touch made one."""
+    made: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if made and start <= made[-1][1]:
+            made[-1] = (made[-1][0], max(end, made[-1][1]))
+        else:
+            made.append((start, end))
+    return made
+
+
+def without_words(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the given word ranges."""
+    raw = text.encode("utf-8", "surrogatepass")
+    flags = np.frombuffer(raw.lower().translate(WORD_BYTES), np.uint8) != 0x20
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], flags, [False])).astype(np.int8)))
+    begins, ends = edges[::2], edges[1::2]
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(raw[at : begins[start]])
+        at = ends[end - 1]
+    return b"".join([*kept, raw[at:]]).decode("utf-8", "surrogatepass")
+
+
+def without_passages(texts: list[str | None], automata: Callable[[], Iterable[ItemAutomaton]], most_share: float) -> list[str | None]:
+    """The texts without the passages that any automaton finds, or None for those
+    with more than ``most_share`` of their words in passages.
+
+    All automata read the same text before anything is cut, so it doesn't matter
+    how the items are dealt over them. Cutting a passage joins what stood around
+    it, so texts that were cut are read again until nothing is found.
+    """
+    texts = list(texts)
+    left = [k for k, text in enumerate(texts) if text]
+    total: dict[int, int] = {}
+    cut: dict[int, int] = {}
+    while left:
+        found: dict[int, list[tuple[int, int]]] = {}
+        for automaton in automata():
+            for k in left:
+                words = words_of(texts[k])
+                total.setdefault(k, len(words))
+                spans, _ = automaton.scan(words)
+                if spans:
+                    found.setdefault(k, []).extend(spans)
+        left = []
+        for k, spans in found.items():
+            spans = joined(spans)
+            cut[k] = cut.get(k, 0) + sum(e - s for s, e in spans)
+            if cut[k] > most_share * total[k]:
+                texts[k] = None
+            else:
+                texts[k] = without_words(texts[k], spans)
+                left.append(k)
+    return texts
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, most_share: float = 0.5, most_words: int = 1_000_000) -> DataFrame:
@@ -256,32 +287,24 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, most_shar
     ``most_share`` of its words in such passages is left out. Null and empty
     texts pass unchanged.
     """
-    result = docs
-    kind = docs.schema
     names = docs.columns
     where = names.index("text")
-    for automaton in automata(items, window, most_words):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
-
-        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                column = batch.column(where)
-                texts, keep = [], []
-                for value in column:
-                    text = value.as_py()
-                    out = without_passages(text, shared.value, most_share) if text else text
-                    keep.append(out is not None or text is None)
-                    texts.append(out)
-                arrays = [pa.array(texts, column.type) if k == where else batch.column(k) for k in range(len(names))]
-                if "n_chars" in names:
-                    k = names.index("n_chars")
-                    old = batch.column(k).to_pylist()
-                    new = [n if t is None or t == o.as_py() else len(t) for n, t, o in zip(old, texts, column)]
-                    arrays[k] = pa.array(new, batch.column(k).type)
-                yield pa.RecordBatch.from_arrays(arrays, schema=batch.schema).filter(pa.array(keep, pa.bool_()))
-
-        result = result.mapInArrow(clean, kind)
-    return result
+    shared = [docs.sparkSession.sparkContext.broadcast(automaton) for automaton in automata(items, window, most_words)]
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(where)
+            old = column.to_pylist()
+            new = without_passages(old, lambda: (one.value for one in shared), most_share)
+            arrays = [pa.array(new, column.type) if k == where else batch.column(k) for k in range(len(names))]
+            if "n_chars" in names:
+                k = names.index("n_chars")
+                sizes = [n if was == now or now is None else len(now) for n, was, now in zip(batch.column(k).to_pylist(), old, new)]
+                arrays[k] = pa.array(sizes, batch.column(k).type)
+            keep = [now is not None or was is None for was, now in zip(old, new)]
+            yield pa.RecordBatch.from_arrays(arrays, schema=batch.schema).filter(pa.array(keep, pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
 
 
 def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:

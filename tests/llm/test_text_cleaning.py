@@ -88,3 +88,18 @@ def test_passages_are_cut_out(spark):
     items = spark.createDataFrame(ITEMS, "item_id string, text string")
     cleaned = {r["doc_id"]: r["text"] for r in decontaminate(documents(spark, texts), items).collect()}
     assert cleaned == {0: f"{filler} . {filler}", 2: None, 3: filler}
+
+
+def test_passages_of_all_items_count_together(spark):
+    # Made-up items. The first text is 60% test items, 30% from either; cutting one in the second joins the halves of the other.
+    first, second = (" ".join(f"{name}{k}" for k in range(12)) for name in ("left", "right"))
+    filler = " ".join(f"own{k}" for k in range(16))
+    more = " ".join(f"own{k}" for k in range(60))
+    words = first.split()
+    texts = [f"{first} {filler} {second}", f"{more} {' '.join(words[:6])} {second} {' '.join(words[6:])}", f"{more} {second}"]
+    items = spark.createDataFrame([("a", first), ("b", second)], "item_id string, text string")
+    swapped = spark.createDataFrame([("a", second), ("b", first)], "item_id string, text string")
+    for given in (items, swapped):
+        for most_words in (1_000_000, 5):
+            cleaned = {r["doc_id"]: r["text"].split() for r in decontaminate(documents(spark, texts), given, most_words=most_words).collect()}
+            assert cleaned == {1: more.split(), 2: more.split()}
