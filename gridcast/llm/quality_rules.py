@@ -1,7 +1,7 @@
 """Line-first quality rules: clean each document line by line, then judge what is left.
 
-Lines that are shouted, full of symbols, repetitive, navigation or legal
-boilerplate are removed. A document that loses too much of its text that way is
+Lines that are shouted, full of symbols, repetitive, navigation, legal
+boilerplate, mere punctuation or endless without a sentence end are removed. A document that loses too much of its text that way is
 rejected, as is one that is very short or repeats itself. DataFrame expressions
 only, without a shuffle.
 """
@@ -19,6 +19,20 @@ BOILERPLATE = (
     r"all rights reserved|licensed under|terms of (?:use|service)|privacy policy|cookie (?:policy|settings)"
     r"|accept (?:all )?cookies|subscribe to our newsletter|copyright (?:©|\(c\))|enable javascript"
 )
+#: Entries of site menus, in lower case.
+MENU_WORDS = (
+    r"home(?:page)?|start|menu|news|blog|products?|services?|support|help|faqs?|about(?: us)?|contact(?: us)?|search|log ?in|log ?out|sign (?:in|up|out)|register"
+    r"|my account|account|cart|basket|checkout|shop|store|careers|jobs|press|site ?map|privacy|imprint|archive|downloads?|forum|next|previous|back to top|skip to content"
+    r"|startseite|produkte|hilfe|über uns|kontakt|suche|anmelden|abmelden|registrieren|warenkorb|datenschutz|impressum|archiv"
+    r"|accueil|produits|aide|à propos|recherche|connexion|inscription|panier|boutique|mentions légales|plan du site"
+    r"|inicio|noticias|productos|servicios|ayuda|contacto|buscar|iniciar sesión|registrarse|carrito|tienda|aviso legal"
+)
+#: Signs between the entries of a menu or a breadcrumb trail.
+SEPARATOR = r"(?<=\s)[»›→▸•·|/>](?=\s)"
+#: Marks that end a sentence. Thai, Lao, Khmer and Burmese do without and never lack one.
+SENTENCE_END = r"[.!?…。！？؟۔।॥።։\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: A line that could be one entry of a menu: up to three words, the first one capitalised, without punctuation or digits.
+ENTRY = r"^\s*+\p{Lu}[^\s\d.!?…:;,]*+(?:\s++[^\s\d.!?…:;,]++){0,2}+\s*+$"
 
 
 def words_in(text: Column) -> Column:
@@ -32,14 +46,55 @@ def count_symbols(text: Column) -> Column:
     return F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", ""))
 
 
+def is_menu(line: Column) -> Column:
+    """Whether a line holds a whole menu: entries of two words or fewer on average
+    between separators, or three known entries that make up half of it."""
+    separators = F.regexp_count(line, F.lit(SEPARATOR))
+    trail = line.rlike(SEPARATOR) & (separators >= 2) & (F.size(words_in(line)) - separators <= 2 * (separators + 1))
+    known = rf"(?<![\p{{L}}\d-])(?:{MENU_WORDS})(?![\p{{L}}\d-])"
+    listed = (F.regexp_count(F.lower(line), F.lit(known)) >= 3) & (2 * F.length(F.regexp_replace(F.lower(line), known, "")) <= F.length(line))
+    return (F.length(line) <= 200) & ~line.rlike("[.!?…:;«]") & (trail | listed)
+
+
+def menu_lines(lines: Column) -> Column:
+    """For every line "m" if it belongs to a menu with one entry a line, else another letter.
+
+    A menu is a run of three entries or more, a quarter of them and at least two
+    known ones; or of eight or more that no line with a colon introduces. Blank
+    lines don't end a run.
+    """
+    def letter(line: Column) -> Column:
+        short = F.length(line) <= 60
+        return (
+            F.when(F.btrim(line, F.lit(WHITESPACE)) == "", "b")
+            .when(short & F.lower(line).rlike(rf"^\s*+(?:{MENU_WORDS})\s*+$"), "k")
+            .when(short & line.rlike(ENTRY), "e")
+            .when(line.rlike(r":\s*+$"), "c")
+            .otherwise("x")
+        )
+
+    def verdict(run: Column) -> Column:
+        known = F.length(F.regexp_replace(run, "[^k]+", ""))
+        entries = F.length(F.regexp_replace(run, "[^ke]+", ""))
+        menu = ((entries >= 3) & (known >= 2) & (4 * known >= entries)) | ((entries >= 8) & ~run.startswith("c"))
+        return F.when(menu, F.regexp_replace(run, "[ke]", "m")).otherwise(run)
+
+    letters = F.array_join(F.transform(lines, letter), "")
+    runs = F.regexp_extract_all(letters, F.lit("c?[bke]+|[cx]"), F.lit(0))
+    return F.split(F.array_join(F.transform(runs, verdict), ""), "")
+
+
 def line_fails(line: Column) -> Column:
-    """Whether a line breaks a rule. Lines without words never do."""
+    """Whether a line breaks a rule. Blank lines never do."""
     shouted = (F.length(line) >= 12) & ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}")
     # Two symbols or more, and at least one for five words.
     decorated = line.rlike(f"[{SYMBOLS}]") & (count_symbols(line) >= F.greatest(F.lit(2), F.size(words_in(line)) / 5))
     repetitive = line.rlike(r"(?<!\S)(\S++)(?:\s++\1){5}(?!\S)")
     boilerplate = (F.length(line) <= 200) & F.lower(line).rlike(BOILERPLATE)
-    return shouted | decorated | repetitive | boilerplate
+    # Marks alone, three or more; a single bracket or dash can belong to code or a list.
+    marks = (F.length(F.btrim(line, F.lit(WHITESPACE))) >= 3) & line.rlike(r"^[\s\p{P}\p{Sm}\p{Sc}\p{Sk}]++$")
+    endless = (F.length(line) >= 200) & ~line.rlike(SENTENCE_END) & (F.size(words_in(line)) >= 100)
+    return shouted | decorated | repetitive | boilerplate | marks | endless | is_menu(line)
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
@@ -82,7 +137,9 @@ def judge(docs: DataFrame, most_lost: float = 0.3, least_words: int = 50) -> Dat
     others = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"])
     read = docs.select("doc_id", text.alias("text"), words_in(text).alias("words"), F.split(text, "\n").alias("lines"), others.alias("others"))
     read = repeated_words(read)
-    read = read.withColumn("good", F.filter("lines", lambda line: ~line_fails(line)))
+    # As an argument the letters are found once a document, inside the function they would be for every line.
+    good = F.zip_with("lines", menu_lines(F.col("lines")), lambda line, letter: F.when((letter != "m") & ~line_fails(line), line))
+    read = read.withColumn("good", F.array_compact(good))
     written = F.filter("lines", lambda line: F.btrim(line, F.lit(WHITESPACE)) != "")
     characters = F.length(F.array_join("words", ""))
     read = read.select(

@@ -56,6 +56,31 @@ def test_quality_figures(spark):
     assert kept == {0: prose, 6: prose}
 
 
+def test_menus_and_mere_punctuation_go_but_lists_and_headings_stay(spark):
+    # Made-up menus, lists and headings around a clean text.
+    prose = " ".join(f"word{k}" for k in range(200)) + "."
+    sections = "Politics Business Science Culture Travel Weather Opinion Football".split()
+    bad = ["Home » News » Sport", "Home Products Support Login", "Home\nLocal news\n\nSport\nLogin", "\n".join(sections), ".....", "!!!!!", "- - -", " ".join(f"cheap{k}" for k in range(120))]
+    good = [
+        "Products and Services",
+        "The New Town Hall",
+        "Apples\nPears\nPlums",
+        "You need:\n" + "\n".join(sections),
+        "- flour\n- sugar\n- two eggs",
+        "1. Mix\n2. Bake",
+        "}",
+        "Roses are red / violets are blue / sugar is sweet",
+        "« Oui » dit-elle « non » dit-il",
+        "Help is at home, said the news.",
+    ]
+    found = {r["doc_id"]: r["cleaned"] for r in judge(documents(spark, [f"{prose}\n{part}\n{prose}" for part in bad + good])).collect()}
+    for k, part in enumerate(bad + good):
+        assert [line for line in found[k].split("\n") if line] == [prose, *(part.split("\n") if part in good else []), prose], part
+    # Different sections on every line, so that only the rules for lines can reject these.
+    menus = ["\n".join(f"Home{a} » News{a} » Sport{a}" for a in range(20)), "\n".join(f"{a} {b.lower()}" for a in sections for b in sections)]
+    assert not any(r["kept"] or r["base_failed"] for r in judge(documents(spark, menus)).collect())
+
+
 # Invented test items and a text that quotes them.
 ITEMS = [("b", " ".join(f"item{k}" for k in range(14))), ("a", "Short item"), ("none", None), ("blank", "..."), ("b2", " ".join(f"item{k}" for k in range(3, 14)))]
 
