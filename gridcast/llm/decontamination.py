@@ -9,22 +9,29 @@ text finds every leaked passage, whatever item it comes from.
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.text import table, text_of
+from gridcast.session import scratch_path
 
 #: Bytes that belong to words: digits, lower-case letters and everything beyond ASCII.
 WORD_BYTES = bytes(c if 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A or c >= 0x80 else 0x20 for c in range(256))
 
 SCAN_SCHEMA = "doc_id long, n_words long, n_hit long, spans array<struct<start:int,end:int>>, items array<string>"
 
+#: Bytes of text that are read by one automaton before the next one is loaded.
+GATHERED = 64_000_000
+
 
 def words_of(text: str | None) -> list[bytes]:
     """Words of a text after lower-casing A-Z; a null text has none."""
@@ -152,16 +159,57 @@ class ItemAutomaton:
         return spans, items
 
 
-def automata(items: DataFrame, window: int, most_words: int) -> list[ItemAutomaton]:
-    """Automata over all items with ``item_id`` and ``text``, each over about ``most_words`` words."""
-    made, group, size = [], [], 0
-    for row in items.select(F.col("item_id").cast("string").alias("item"), "text").orderBy("item", "text").toLocalIterator():
-        group.append((row.item or "", row.text))
-        size += len(words_of(row.text))
-        if size >= most_words:
-            made.append(ItemAutomaton.build(group, window))
-            group, size = [], 0
-    return made + ([ItemAutomaton.build(group, window)] if group or not made else [])
+def automata(items: DataFrame, window: int, most_words: int) -> list[str]:
+    """Files of automata over all items with ``item_id`` and ``text``, each over about ``most_words`` words.
+
+    Items are dealt out by hash. Each automaton is built by a task of its own
+    and written to the shared folder; only the paths are collected.
+    """
+    rows = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.coalesce("text", F.lit("")).alias("text"))
+    words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]++"))
+    groups = -(-(rows.agg(F.sum(words)).first()[0] or 0) // most_words)
+    if not groups:
+        return []
+    folder = scratch_path(items.sparkSession, "automata")
+
+    def build(group: pa.Table) -> pa.Table:
+        automaton = ItemAutomaton.build(sorted(zip(group["item"].to_pylist(), group["text"].to_pylist())), window)
+        store, place = FileSystem.from_uri(folder)
+        store.create_dir(place)
+        name = uuid.uuid4().hex  # a repeated task never writes to the file of an earlier try
+        with store.open_output_stream(f"{place}/{name}") as out:
+            pickle.dump(automaton, out, pickle.HIGHEST_PROTOCOL)
+        return pa.table({"path": [f"{folder}/{name}"]})
+
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("item", "text"), F.lit(groups))).repartition(groups, "part")
+    return [row.path for row in dealt.groupBy("part").applyInArrow(build, "path string").collect()]
+
+
+#: The automaton that this process read last, by its path.
+_held: dict[str, ItemAutomaton] = {}
+
+
+def read_automata(paths: list[str]) -> Iterator[ItemAutomaton]:
+    """The automata one at a time, beginning with the one in memory."""
+    for path in sorted(paths, key=lambda path: path not in _held):
+        if path not in _held:
+            _held.clear()
+            store, place = FileSystem.from_uri(path)
+            with store.open_input_stream(place) as file:
+                _held[path] = pickle.loads(file.read())
+        yield _held[path]
+
+
+def gathered(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of ``least_bytes`` or more, so that automata are read less often."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= least_bytes:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
 def scan_benchmark(docs: DataFrame, items: DataFrame, window: int = 10, most_words: int = 1_000_000) -> DataFrame:
@@ -173,52 +221,39 @@ def scan_benchmark(docs: DataFrame, items: DataFrame, window: int = 10, most_wor
     items without words match nothing; with no items nothing is hit. Items that
     repeat are reported under each of their ids; a null id reads as empty.
 
-    An automaton is sent to every executor, so each holds at most about
-    ``most_words`` item words. A larger benchmark is split over several, each
-    read by a scan of its own, and their findings are merged by document.
+    A benchmark of more than about ``most_words`` words is split over several
+    automata. A task holds one of them at a time and joins their findings row by
+    row, so repeated rows stay apart.
     """
-    spark = docs.sparkSession
-    scans = []
-    texts = docs.select("doc_id", "text")
-    for automaton in automata(items, window, most_words):
-        shared = spark.sparkContext.broadcast(automaton)
-
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            automaton = shared.value
-            for batch in batches:
-                rows = []
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+    paths = automata(items, window, most_words)
+    least_bytes = GATHERED if len(paths) > 1 else 0
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches, least_bytes):
+            texts = batch.column(1)
+            sizes = [len(words_of(text.as_py())) for text in texts] if not paths else [0] * len(texts)
+            spans: list[list[tuple[int, int]]] = [[] for _ in texts]
+            found: list[set[str]] = [set() for _ in texts]
+            for automaton in read_automata(paths):
+                for k, text in enumerate(texts):
                     words = words_of(text.as_py())
-                    spans, found = automaton.scan(words)
-                    rows.append((doc_id, len(words), spans, sorted(found)))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([r[0] for r in rows], pa.int64()),
-                        pa.array([r[1] for r in rows], pa.int64()),
-                        pa.array([sum(e - s for s, e in r[2]) for r in rows], pa.int64()),
-                        pa.array([[{"start": s, "end": e} for s, e in r[2]] for r in rows], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                        pa.array([r[3] for r in rows], pa.list_(pa.string())),
-                    ],
-                    names=["doc_id", "n_words", "n_hit", "spans", "items"],
-                )
-
-        scans.append(texts.mapInArrow(scan, SCAN_SCHEMA))
-    if len(scans) == 1:
-        return scans[0]
-    union = scans[0]
-    for other in scans[1:]:
-        union = union.unionByName(other)
-    merged = union.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    )
-    # Overlapping ranges of different automata count once: sum what each adds beyond the furthest end before it.
-    covered = F.expr(
-        "aggregate(spans, named_struct('n', 0L, 'to', 0), (a, s) -> named_struct("
-        "'n', a.n + greatest(0, s.end - greatest(s.start, a.to)), 'to', greatest(a.to, s.end)), a -> a.n)"
-    )
-    return merged.select("doc_id", "n_words", covered.alias("n_hit"), "spans", "items")
+                    sizes[k] = len(words)
+                    places, names = automaton.scan(words)
+                    spans[k] += places
+                    found[k] |= names
+            spans = [joined(places) for places in spans]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).cast(pa.int64()),
+                    pa.array(sizes, pa.int64()),
+                    pa.array([sum(e - s for s, e in places) for places in spans], pa.int64()),
+                    pa.array([[{"start": s, "end": e} for s, e in places] for places in spans], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+                    pa.array([sorted(names) for names in found], pa.list_(pa.string())),
+                ],
+                names=["doc_id", "n_words", "n_hit", "spans", "items"],
+            )
+
+    return docs.select("doc_id", "text").mapInArrow(scan, SCAN_SCHEMA)
 
 
 def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -289,13 +324,14 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, most_shar
     """
     names = docs.columns
     where = names.index("text")
-    shared = [docs.sparkSession.sparkContext.broadcast(automaton) for automaton in automata(items, window, most_words)]
+    paths = automata(items, window, most_words)
+    least_bytes = GATHERED if len(paths) > 1 else 0
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in gathered(batches, least_bytes):
             column = batch.column(where)
             old = column.to_pylist()
-            new = without_passages(old, lambda: (one.value for one in shared), most_share)
+            new = without_passages(old, lambda: read_automata(paths), most_share)
             arrays = [pa.array(new, column.type) if k == where else batch.column(k) for k in range(len(names))]
             if "n_chars" in names:
                 k = names.index("n_chars")

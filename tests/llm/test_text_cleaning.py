@@ -128,3 +128,13 @@ def test_passages_of_all_items_count_together(spark):
         for most_words in (1_000_000, 5):
             cleaned = {r["doc_id"]: r["text"].split() for r in decontaminate(documents(spark, texts), given, most_words=most_words).collect()}
             assert cleaned == {1: more.split(), 2: more.split()}
+
+
+def test_repeated_rows_keep_their_own_findings(spark):
+    # Made-up items; both rows have the same id.
+    docs = spark.createDataFrame([(1, ITEMS[0][1]), (1, "short item")], "doc_id long, text string")
+    items = spark.createDataFrame(ITEMS, "item_id string, text string")
+    for most_words in (1_000_000, 5):
+        found = scan_benchmark(docs, items, most_words=most_words).collect()
+        assert sorted((r["n_words"], r["n_hit"]) for r in found) == [(2, 2), (14, 14)]
+    assert [r["n_hit"] for r in scan_benchmark(docs, items.limit(0)).collect()] == [0, 0]
