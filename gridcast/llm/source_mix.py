@@ -56,7 +56,7 @@ def solve_tilts(classes: DataFrame, targets: dict[str | None, float], most: floa
     tilt; a Newton step that leaves them is replaced by their middle.
     """
     spark = classes.sparkSession
-    total = {row["source"]: (row["words"], row["mean"]) for row in classes.groupBy("source").agg(F.sum("words").alias("words"), (F.sum(F.col("words") * F.col("typical")) / F.sum("words")).alias("mean")).collect()}
+    total = {row["source"]: (row["words"], row["mean"]) for row in classes.groupBy("source").agg(F.sum("words").alias("words"), F.try_divide(F.sum(F.col("words") * F.col("typical")), F.sum("words")).alias("mean")).collect()}
     tilts, bounds = {}, {}
     for name, (words, mean) in total.items():
         if not words or targets[name] <= 0:
