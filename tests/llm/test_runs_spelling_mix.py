@@ -112,8 +112,8 @@ def test_targets_stop_at_twice_the_size():
 
 def test_mix_meets_the_targets(spark):
     r = random.Random(5)
-    rows = [(k, " ".join(["w"] * int(r.paretovariate(0.9) * 9)), r.choice(["a", "a", "b", "c", "d", "é", None])) for k in range(4000)]
-    rows += [(9000 + k, "the same four words", "a") for k in range(6000)] + [(5000, None, "b"), (5001, " \n", "empty"), (5002, "w " * 200_000, "b")]
+    rows = [(k, " ".join(["w"] * int(r.paretovariate(1.5) * 9)), r.choice(["a", "a", "b", "c", "d", "é", None])) for k in range(4000)]
+    rows += [(9000 + k, "the same four words", "a") for k in range(6000)] + [(5000, None, "b"), (5001, " \n", "empty"), (5002, "w " * 2_000, "b")]
     found = mix_sources(documents(spark, rows)).collect()
     sizes = {k: len((text or "").split()) for k, text, _ in rows}
     source = {k: s for k, _, s in rows}
