@@ -86,7 +86,8 @@ def solve_tilts(classes: DataFrame, targets: dict[str | None, float], most: floa
             if not max(low, tilt - width) < step < min(high, tilt + width):
                 step = (low + high) / 2 if math.isfinite(low + high) else tilt + math.copysign(width, missing)
             tilts[name] = step
-    return tilts
+    # Sums taken in another order differ in their last digits; without them, every run gives the same tilts.
+    return {name: float(f"{tilt:.9g}") for name, tilt in tilts.items()}
 
 
 def tilted_rate(tilt, size, most: float):

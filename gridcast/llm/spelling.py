@@ -75,6 +75,14 @@ def pivots(pairs: list[tuple[int, int]], counts: list[int]) -> list[tuple[int, i
     return list(best)
 
 
+def letters_of(word: str) -> int:
+    """The letters of a word as bits. One edit changes two of them at most."""
+    bits = 0
+    for letter in set(word):
+        bits |= 1 << ord(letter) % 63
+    return bits
+
+
 def unchanged(word: str, place: int) -> tuple[str, str]:
     """What one edit that spares the letter pair at ``place`` leaves of the word:
     all up to the pair, or all from the pair on."""
@@ -95,15 +103,19 @@ def near_words(words: DataFrame) -> DataFrame:
             for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 rarest = rarest_pairs(word, order)
                 last = rarest[-1][0]
-                for asks, pairs in ((False, rarest), (True, pivots(rarest, counts))):
-                    rows += [(word, n, last, asks, part) for _, at in pairs for part in unchanged(word, at)]
-            columns = list(zip(*rows)) or [()] * 5
-            types = [pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.string()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["word", "n", "last", "asks", "part"])
-
-    placed = stored(words.select("word", "n").mapInArrow(place, "word string, n long, last int, asks boolean, part string"), "letter-pairs")
-    asked = placed.where(~F.col("asks")).drop("asks").withColumnsRenamed({"word": "other", "n": "other_n", "last": "other_last"})
-    found = placed.where("asks").drop("asks").join(asked, "part").where(F.abs(F.length("word") - F.length("other")) <= 1)
+                head = (word, n, last, letters_of(word))
+                rows += [(*head, False, part, len(word)) for _, at in rarest for part in unchanged(word, at)]
+                rows += [(*head, True, part, len(word) + more) for _, at in pivots(rarest, counts) for part in unchanged(word, at) for more in (-1, 0, 1)]
+            columns = list(zip(*rows)) or [()] * 7
+            types = [pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.string(), pa.int32()]
+            names = ["word", "n", "last", "letters", "asks", "part", "size"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+    schema = "word string, n long, last int, letters long, asks boolean, part string, size int"
+    placed = stored(words.select("word", "n").mapInArrow(place, schema), "letter-pairs")
+    asked = placed.where(~F.col("asks")).drop("asks").withColumnsRenamed({"word": "other", "n": "other_n", "last": "other_last", "letters": "other_letters"})
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2
+    found = placed.where("asks").drop("asks").join(asked, ["part", "size"]).where(alike)
     rarer = F.struct("last", "word") < F.struct("other_last", "other")
     links = found.where(rarer & (F.levenshtein("word", "other", 1) == 1)).select("word", "n", "other", "other_n").distinct()
     links = stored(links, "near-words")
