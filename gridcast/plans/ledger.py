@@ -1,8 +1,8 @@
 """Ledger jobs: build the prediction ledger from pick updates, settle it
 against results and report the running quality of the picks.
 
-The ledger is a versioned table: every change writes a new complete version
-and readers take the newest complete one.
+The ledger is a shared table: several jobs may change it at once, and readers
+take its newest version.
 """
 
 from __future__ import annotations
@@ -19,44 +19,37 @@ from gridcast.plans.base import RaceData
 from gridcast.schemas import LEDGER, LEDGER_COLUMNS
 from gridcast.session import scratch_path
 from gridcast.sources.exports import export_text, latest_export, publish_exports, read_export
-from gridcast.sources.tables import VersionedTable, empty_frame
+from gridcast.sources.tables import SharedTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
 
-STORED_LEDGER = T.StructType([*LEDGER.fields, *[T.StructField(p, T.DoubleType()) for p in lg.PLACES.values()]])
+STORED_LEDGER = T.StructType([*LEDGER.fields, *[T.StructField(p, T.DecimalType(21, 1)) for p in lg.PLACES.values()]])
 
 
-def read_stored(spark: SparkSession, store: str) -> DataFrame:
-    """Newest complete ledger version with the update numbers of its cells; an
-    empty one when none exists. Columns that a version lacks read as null."""
-    df = VersionedTable(spark, store).read(STORED_LEDGER)
-    return empty_frame(spark, STORED_LEDGER) if df is None else df.select(*STORED_LEDGER.names)
+def stored_ledger(spark: SparkSession, store: str) -> SharedTable:
+    """The ledger under ``store``, with the number of the update that set each cell."""
+    return SharedTable(spark, store, STORED_LEDGER)
 
 
 def read_ledger(spark: SparkSession, store: str) -> DataFrame:
-    """Newest complete ledger version; an empty ledger when none exists."""
-    return read_stored(spark, store).select(*LEDGER_COLUMNS)
-
-
-def write_ledger(spark: SparkSession, store: str, ledger: DataFrame) -> DataFrame:
-    """Write ``ledger`` as the next complete version and return it as stored."""
-    table = VersionedTable(spark, store)
-    v = table.write(ledger.select(*[c for c in STORED_LEDGER.names if c in ledger.columns]))
-    return table.read(STORED_LEDGER, v).select(*LEDGER_COLUMNS)
+    """The newest version of the ledger; an empty ledger when none exists."""
+    return stored_ledger(spark, store).read().select(*LEDGER_COLUMNS)
 
 
 def upsert(
     spark: SparkSession, store: str, updates: DataFrame, order: str = "update_id", forecast: bool = False
 ) -> DataFrame:
     """Apply pick updates, or new forecasts, to the stored ledger and store the result."""
-    return write_ledger(spark, store, lg.merge_ordered(read_stored(spark, store), updates, order, forecast))
+    merged = stored_ledger(spark, store).change(lambda ledger: lg.merge_ordered(ledger, updates, order, forecast))
+    return merged.select(*LEDGER_COLUMNS)
 
 
 def settle(spark: SparkSession, store: str, data: RaceData) -> DataFrame:
     """Settle the stored ledger against the race results and store it."""
     winners = sessions.race_winners(data.race_rows)
-    return write_ledger(spark, store, lg.ledger_settle(read_stored(spark, store), winners, data.race_rows))
+    settled = stored_ledger(spark, store).change(lambda ledger: lg.ledger_settle(ledger, winners, data.race_rows))
+    return settled.select(*LEDGER_COLUMNS)
 
 
 # ------------------------------------------------------------------- jobs

@@ -1,29 +1,27 @@
 """Model jobs: sampling, standardising, fitting, calibrating, scoring,
-importance and the versioned model bundle."""
+importance and the stored models."""
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
-import math
-import random
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast import RACE
 from gridcast.functions.scalars import iso_utc_seconds
-from gridcast.operators import calibration, models, sampling, sessions
+from gridcast.operators import calibration, encoding, models, sampling, sessions
 from gridcast.operators import probability as prob
+from gridcast.operators.boosting import Trees, TreeSettings, fit_trees
+from gridcast.operators.network import Network, NetworkSettings
+from gridcast.operators.network import fit_network as train_network
 from gridcast.plans.base import RaceData
-from gridcast.plans.features import build_live_features, build_training_features, vocabulary_of
+from gridcast.plans.features import VOCAB_COLUMNS, build_live_features, build_training_features, vocabulary_of
 from gridcast.plans.results import build_results, build_snapshot
 from gridcast.schemas import FEATURES
 from gridcast.session import materialize, scratch_path
 from gridcast.sources import bundle as bundles
+from gridcast.sources.bundle import MODELS, Part
 from gridcast.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -33,9 +31,9 @@ LAST_TRAINING_YEAR = 2024
 
 
 class Training:
-    """The materialised inputs of one training run: results, vocabulary and
-    the feature matrix, split into training (up to ``last_year``) and test
-    (later seasons) rows."""
+    """The stored inputs of one training run: results, vocabulary and the feature
+    matrix with each row's circuit and team, split into training (up to
+    ``last_year``) and test (later seasons) rows."""
 
     def __init__(self, spark: SparkSession, base: str, last_year: int = LAST_TRAINING_YEAR):
         self.spark = spark
@@ -44,7 +42,8 @@ class Training:
         self.results = materialize(build_results(self.data))
         self.vocabulary = materialize(vocabulary_of(self.results))
         matrix = build_training_features(self.results, self.vocabulary)
-        self.matrix = materialize(sampling.recency_weights(matrix))
+        names = self.results.select(*KEY, *VOCAB_COLUMNS)
+        self.matrix = materialize(sampling.recency_weights(matrix).join(names, KEY, "left"))
         self.last_year = last_year
 
     @property
@@ -61,31 +60,110 @@ class Training:
         return self.train.select("is_winner").distinct().count() == 2
 
 
-def fit_gbt(train: DataFrame, params: dict | None = None):
-    return models.fit_boosted_trees(train, FEATURES, weight="weight", params=params)
+def fit_gbt(rows: DataFrame, settings: TreeSettings = TreeSettings()) -> Trees:
+    return fit_trees(rows, FEATURES, KEY, settings=settings)
 
 
-def fit_mlp(train: DataFrame, **kwargs):
-    """Standardise with training statistics, hold out 20% (stratified) for
-    early stopping, oversample recent seasons in the rest, and fit."""
-    stats = models.fit_standardizer(train, FEATURES)
-    z = models.standardize(train, stats)
-    split = sampling.stratified_split(z, KEY)
-    fit_rows = sampling.recency_oversample(split.where(F.col("split") == "train"))
-    hold = split.where(F.col("split") == "test")
-    model, epoch, auc = models.fit_network(fit_rows, hold, FEATURES, **kwargs)
-    log.info("network: best holdout AUC %.4f at epoch %d", auc, epoch)
-    return model, stats
+def fit_mlp(rows: DataFrame, settings: NetworkSettings = NetworkSettings()) -> tuple[Network, dict]:
+    """Standardise with the rows' own statistics, hold out 20% (stratified) for
+    early stopping, let recent seasons count twice in the rest, and fit."""
+    stats = models.fit_standardizer(rows, FEATURES)
+    split = sampling.stratified_split(models.standardize(rows, stats), KEY)
+    weighted = split.withColumns({"_held_out": F.col("split") == "test", "_times": sampling.year_weight()})
+    return train_network(weighted, FEATURES, KEY, "_held_out", weight="_times", settings=settings), stats
 
 
-def score_gbt(model, df: DataFrame) -> DataFrame:
-    return models.score(model, df, FEATURES)
+FITS = {"gbt": lambda rows, settings=TreeSettings(): (fit_gbt(rows, settings), {}), "mlp": fit_mlp}
 
 
-def score_mlp(model, stats, df: DataFrame) -> DataFrame:
-    keep = [c for c in df.columns if c not in FEATURES]
-    z = models.standardize(df, stats)
-    return models.score(model, z, FEATURES).select(*keep, "p_win")
+def score_part(part: Part, rows: DataFrame) -> DataFrame:
+    """``p_win`` of every row, without the features. Circuits and teams are coded
+    as when the model was trained; later ones count as unknown."""
+    keep = [c for c in rows.columns if c not in FEATURES]
+    coded = encoding.encode_labels(rows.drop(*VOCAB_COLUMNS.values()), part.vocabulary, VOCAB_COLUMNS)
+    if part.scaler:
+        coded = models.standardize(coded, part.scaler)
+    return models.score(part.model, coded).select(*keep, "p_win")
+
+
+def _labelled(scored: DataFrame, model: str) -> DataFrame:
+    return scored.select(
+        F.lit(model).alias("model"), F.col("p_win").alias("score"), F.col("is_winner").alias("label")
+    )
+
+
+def fit_part(t: Training, name: str, rows: DataFrame | None = None, settings=None, held_out: float = 0.2, seed: int = 42) -> Part | None:
+    """A model of the training races (or of ``rows``). Its temperature comes from a
+    first fit without a share of whole races, scored on that share; the model
+    that is kept then learns from all of them. Without both winners and
+    non-winners there is nothing to learn, and the model is None."""
+    rows = t.train if rows is None else rows
+    if rows.select("is_winner").distinct().count() < 2:
+        return None
+    chosen = {} if settings is None else {"settings": settings}
+    split = materialize(sampling.race_split(rows, held_out, seed, "_held_out_race"))
+    known, unseen = split.where(~F.col("_held_out_race")), split.where("_held_out_race")
+    temperature = 1.0
+    if known.select("is_winner").distinct().count() == 2:
+        model, scaler = FITS[name](known, **chosen)
+        scored = _labelled(score_part(Part(model, t.vocabulary, scaler), unseen), name)
+        fitted = calibration.fit_temperature(scored).first()
+        temperature = fitted["temperature"] if fitted else 1.0
+    model, scaler = FITS[name](split, **chosen)
+    return Part(model, t.vocabulary, scaler, temperature)
+
+
+def fit_parts(t: Training) -> dict[str, Part | None]:
+    return {name: fit_part(t, name) for name in MODELS}
+
+
+def score_parts(parts: dict[str, Part | None], rows: DataFrame) -> DataFrame:
+    """Win probabilities per row and model, calibrated and normalised within each
+    race; null for a missing model."""
+    if "entry_order" not in rows.columns:
+        rows = rows.withColumn("entry_order", F.lit(0))
+    keep = [c for c in rows.columns if c not in FEATURES]
+    scored = None
+    for name, part in parts.items():
+        one = rows.withColumn("p_win", F.lit(None).cast("double")) if part is None else score_part(part, rows)
+        one = one.select(*keep, F.lit(name).alias("model"), F.col("p_win").alias("score"))
+        one = prob.apply_temperature(one, part.temperature if part else 1.0)
+        scored = one if scored is None else scored.unionByName(one)
+    return prob.normalize_probs(scored)
+
+
+def live_rows(t: Training, from_year: int | None = None) -> DataFrame:
+    """Scoring rows of every race with an accepted qualifying, run or not, with
+    circuit, team and qualifying order."""
+    snapshot = build_snapshot(t.data)
+    if from_year:
+        snapshot = snapshot.where(F.col("year") >= from_year)
+    snapshot = materialize(snapshot)
+    order = t.data.quali_rows.select(*KEY, "entry_order")
+    live = build_live_features(snapshot, t.results, t.vocabulary)
+    return live.join(snapshot.select(*KEY, *VOCAB_COLUMNS), KEY, "left").join(order, KEY, "left")
+
+
+def importance_table(parts: dict[str, Part | None], test: DataFrame) -> DataFrame:
+    """Per feature: the trees' share of gain and the drop in the network's AUC when
+    the feature's values are shuffled among the test rows. Only given models have
+    a column; it is null for a model that is None."""
+    spark = test.sparkSession
+    table = spark.createDataFrame([(f,) for f in FEATURES], "feature string")
+    for name, part in parts.items():
+        column = f"importance_{name}"
+        if part is None:
+            table = table.withColumn(column, F.lit(None).cast("double"))
+            continue
+        if name == "gbt":
+            found = spark.createDataFrame(list(part.model.importance().items()), f"feature string, {column} double")
+        else:
+            z = materialize(models.standardize(test, part.scaler))
+            found = models.permutation_importance(part.model, z, KEY).withColumnRenamed("importance", column)
+        table = table.join(found, "feature", "left")
+    trained = [part.trained_at for part in parts.values() if part]
+    stamp = F.lit(iso_utc_seconds(max(trained)) if trained else None).cast("string")
+    return table.withColumn("trained_at", stamp).orderBy(F.desc(f"importance_{next(iter(parts))}"), "feature")
 
 
 # ------------------------------------------------------------------- jobs
@@ -122,22 +200,22 @@ def standardize(spark: SparkSession, base: str, last_year: int = LAST_TRAINING_Y
     return models.standardize(matrix, stats).unpivot(KEY, FEATURES, "feature", "z")
 
 
-def fit_boosted_trees(spark: SparkSession, base: str, params: dict | None = None) -> DataFrame:
+def fit_boosted_trees(spark: SparkSession, base: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Fit the tree model on every training row (seasons up to 2024) and
     score the later rows."""
     t = Training(spark, base)
     if not t.trainable:
         return _no_model(t.test)
-    return score_gbt(fit_gbt(t.train, params), t.test).select(*KEY, "p_win")
+    return models.score(fit_gbt(t.train, settings), t.test).select(*KEY, "p_win")
 
 
-def fit_network(spark: SparkSession, base: str) -> DataFrame:
+def fit_network(spark: SparkSession, base: str, settings: NetworkSettings = NetworkSettings()) -> DataFrame:
     """Fit the network on seasons up to 2024 and score the later rows."""
     t = Training(spark, base)
     if not t.trainable:
         return _no_model(t.test)
-    model, stats = fit_mlp(t.train)
-    return score_mlp(model, stats, t.test).select(*KEY, "p_win")
+    model, stats = fit_mlp(t.train, settings)
+    return score_part(Part(model, t.vocabulary, stats), t.test).select(*KEY, "p_win")
 
 
 def _no_model(rows: DataFrame) -> DataFrame:
@@ -145,69 +223,6 @@ def _no_model(rows: DataFrame) -> DataFrame:
     return rows.select(*KEY, F.lit(None).cast("double").alias("p_win"))
 
 
-def _labelled(scored: DataFrame, model: str) -> DataFrame:
-    return scored.select(
-        F.lit(model).alias("model"), F.col("p_win").alias("score"), F.col("is_winner").alias("label")
-    )
-
-
-def fit_models(t: Training, rows: DataFrame) -> dict:
-    """Both models fitted on ``rows``, uncalibrated. Without both winners and
-    non-winners there is nothing to learn, and the models are None."""
-    b = {"gbt": None, "mlp": None, "scaler": {}, "vocabulary": t.vocabulary, "temperatures": None}
-    if t.trainable:
-        b["gbt"] = fit_gbt(rows)
-        b["mlp"], b["scaler"] = fit_mlp(rows)
-    return b | {"trained_at": dt.datetime.now(dt.timezone.utc)}
-
-
-def fit_bundle(t: Training, held_out: float = 0.2, seed: int = 42) -> dict:
-    """Both models fitted on the training races but a share of whole races, and
-    their temperatures fitted on that share. Test seasons are never seen."""
-    rows = materialize(sampling.race_split(t.train, held_out, seed, "_held_out"))
-    b = fit_models(t, rows.where(~F.col("_held_out")))
-    if b["gbt"] is not None:
-        unseen = rows.where("_held_out")
-        scored = _labelled(score_gbt(b["gbt"], unseen), "gbt").unionByName(
-            _labelled(score_mlp(b["mlp"], b["scaler"], unseen), "mlp")
-        )
-        b["temperatures"] = materialize(calibration.fit_temperature(scored))
-    return b
-
-
-def score_bundle(b: dict, rows: DataFrame) -> DataFrame:
-    """Long-form win probabilities per row and model: calibrated with the
-    bundle's temperatures and normalised within each race; null for a missing
-    model."""
-    if "entry_order" not in rows.columns:
-        rows = rows.withColumn("entry_order", F.lit(0))
-    keep = [c for c in rows.columns if c not in FEATURES]
-    missing = rows.withColumn("p_win", F.lit(None).cast("double"))
-    g = missing if b["gbt"] is None else score_gbt(b["gbt"], rows)
-    m = missing if b["mlp"] is None else score_mlp(b["mlp"], b["scaler"], rows)
-    both = g.select(*keep, F.lit("gbt").alias("model"), F.col("p_win").alias("score")).unionByName(
-        m.select(*keep, F.lit("mlp").alias("model"), F.col("p_win").alias("score"))
-    )
-    return prob.normalize_probs(prob.apply_temperature(both, 1.0 if b["temperatures"] is None else b["temperatures"]))
-
-
-def importance_table(b: dict, test: DataFrame) -> DataFrame:
-    """Tree importance and the network's permutation importance per feature;
-    null for a missing model."""
-    spark = test.sparkSession
-    trees = [(f, None) for f in FEATURES] if b["gbt"] is None else models.tree_importance(b["gbt"], FEATURES)
-    table = spark.createDataFrame(trees, "feature string, importance_gbt double")
-    if b["mlp"] is None:
-        table = table.withColumn("importance_mlp", F.lit(None).cast("double"))
-    else:
-        z = materialize(models.standardize(test, b["scaler"]))
-        perm = models.permutation_importance(b["mlp"], z, FEATURES, KEY)
-        table = table.join(perm.withColumnRenamed("importance", "importance_mlp"), "feature", "left")
-    return table.withColumn("trained_at", F.lit(iso_utc_seconds(b["trained_at"]))).orderBy(
-        F.desc("importance_gbt"), "feature"
-    )
-
-
 def backtest_table(t: Training, probs: DataFrame) -> DataFrame:
     """Per test race: each model's pick against the winner."""
     winners = sessions.race_winners(t.data.race_rows)
@@ -227,140 +242,80 @@ def backtest_table(t: Training, probs: DataFrame) -> DataFrame:
     )
 
 
+def unseen_probabilities(t: Training, parts: dict[str, Part | None]) -> DataFrame:
+    """Win probabilities of the entrants of all test races."""
+    order = t.data.completed_race_rows.select(*KEY, "entry_order")
+    return score_parts(parts, t.test.join(order, KEY, "left"))
+
+
 def train_models(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Train and calibrate both classifiers on seasons up to 2024, save them
-    as one versioned bundle with the feature-importance table, and backtest
+    as one bundle version with the feature-importance table, and backtest
     them on the completed races of later seasons. Running it again into the
     same ``out`` adds new versions."""
     out = out or scratch_path(spark, "training")
     t = Training(spark, base)
-    b = fit_bundle(t)
-    version = bundles.save_bundle(spark, f"{out}/bundle", b)
-    log.info("saved model bundle version %d", version)
-    VersionedTable(spark, f"{out}/feature_importance").write(importance_table(b, t.test))
-    order = t.data.completed_race_rows.select(*KEY, "entry_order")
-    bt = backtest_table(t, score_bundle(b, t.test.join(order, KEY, "left")))
+    parts = fit_parts(t)
+    log.info("saved model bundle version %d", bundles.save_bundle(spark, f"{out}/bundle", parts))
+    VersionedTable(spark, f"{out}/feature_importance").write(importance_table(parts, t.test))
+    bt = backtest_table(t, unseen_probabilities(t, parts))
     stored = VersionedTable(spark, f"{out}/backtest")
     return stored.read(bt.schema, stored.write(bt))
 
 
+def retrain_one_model(spark: SparkSession, base: str, model: str = "gbt", out: str | None = None) -> DataFrame:
+    """Train, calibrate and save one model alone and test it on later seasons.
+
+    The new bundle version in ``out`` carries the other model over as it was
+    stored, with its own codes of circuits and teams, so its forecasts stay the
+    same. The feature-importance table gets this model's column only.
+    """
+    out = out or scratch_path(spark, "retraining")
+    t = Training(spark, base)
+    parts = {model: fit_part(t, model)}
+    bundles.save_bundle(spark, f"{out}/bundle", parts)
+    VersionedTable(spark, f"{out}/feature_importance").write(importance_table(parts, t.test))
+    picks = prob.top_pick(unseen_probabilities(t, parts))
+    winners = sessions.race_winners(t.data.race_rows).select(*RACE, F.col("winner").alias("actual_winner"))
+    races = t.data.completed.where(F.col("year") > t.last_year).select(*RACE)
+    tested = races.join(picks.select(*RACE, F.col("pick").alias("predicted_winner"), "win_prob"), RACE, "left").join(winners, RACE, "left")
+    return tested.select(*RACE, "predicted_winner", "win_prob", "actual_winner", prob.hit("predicted_winner").alias("correct"))
+
+
 def score_models(spark: SparkSession, base: str, bundle: str | None = None) -> DataFrame:
     """Calibrated, normalised win probability of every qualifying-snapshot row
     from both models: those saved under ``bundle``, or else models trained on
     seasons up to 2024."""
     t = Training(spark, base)
-    b = bundles.load_bundle(spark, bundle) if bundle else fit_bundle(t)
-    live = build_live_features(build_snapshot(t.data), t.results, b["vocabulary"])
-    return score_bundle(b, live).select(*KEY, "model", "win_prob")
+    parts = bundles.load_bundle(spark, bundle) if bundle else fit_parts(t)
+    return score_parts(parts, live_rows(t)).select(*KEY, "model", "win_prob")
 
 
 def feature_importance(spark: SparkSession, base: str, bundle: str | None = None) -> DataFrame:
     """Importance of each feature for both models: those saved under
     ``bundle``, or else models fitted on every training row."""
     t = Training(spark, base)
-    return importance_table(bundles.load_bundle(spark, bundle) if bundle else fit_models(t, t.train), t.test)
+    return importance_table(bundles.load_bundle(spark, bundle) if bundle else fit_parts(t), t.test)
 
 
 def model_bundle(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Save both models with scaler, vocabulary and temperatures as a new
-    bundle version, load it back, and report per model how far the loaded
-    copy's scores of the test rows are from those of the fitted one."""
+    """Save both models as a new bundle version, load it back, and report per
+    model how far the loaded copy's scores of the test rows are from those of
+    the fitted one."""
     root = root or scratch_path(spark, "bundle")
     t = Training(spark, base)
-    fitted = fit_bundle(t)
+    fitted = fit_parts(t)
     version = bundles.save_bundle(spark, root, fitted)
     return compare_bundles(fitted, bundles.load_bundle(spark, root, version), t.test).withColumn("version", F.lit(version))
 
 
-def compare_bundles(fitted: dict, loaded: dict, rows: DataFrame) -> DataFrame:
+def compare_bundles(fitted: dict[str, Part | None], loaded: dict[str, Part | None], rows: DataFrame) -> DataFrame:
     """Per model: its temperature, the rows scored and the largest difference."""
-    before = score_bundle(fitted, rows).select(*KEY, "model", F.col("win_prob").alias("p0"))
-    after = score_bundle(loaded, rows).select(*KEY, "model", F.col("win_prob").alias("p1"))
+    before = score_parts(fitted, rows).select(*KEY, "model", F.col("win_prob").alias("p0"))
+    after = score_parts(loaded, rows).select(*KEY, "model", F.col("win_prob").alias("p1"))
     same = before.join(after, KEY + ["model"], "full").groupBy("model").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(F.abs(F.col("p0") - F.col("p1"))).alias("max_abs_diff"),
     )
-    return loaded["temperatures"].select("model", "temperature").join(same, "model", "left")
-
-
-# ------------------------------------------------------------------ tuning
-
-
-def _sample_gbt_params(rng: random.Random) -> dict:
-    """One trial of the tree search space (log scale for the learning rate)."""
-    return {
-        "maxIter": rng.randint(200, 1000),
-        "maxDepth": rng.randint(3, 8),
-        "stepSize": 10 ** rng.uniform(-3, math.log10(0.3)),
-        "subsamplingRate": rng.uniform(0.5, 1.0),
-        "featureSubsetStrategy": f"{rng.uniform(0.5, 1.0):.3f}",
-        "minInstancesPerNode": rng.randint(1, 10),
-        "minInfoGain": rng.uniform(0.0, 1.0),
-    }
-
-
-def tune_boosted_trees(
-    spark: SparkSession, base: str, n_trials: int = 30, k: int = 5, seed: int = 42, parallelism: int = 4
-) -> DataFrame:
-    """Seeded random search over seven tree parameters scored by mean k-fold
-    AUC on stratified folds; returns every trial, the best flagged, each
-    merged over the defaults."""
-    t = Training(spark, base)
-    folds = sampling.stratified_folds(t.train, KEY, k=k, seed=seed)
-    data = models.assemble(folds, FEATURES).withColumns(
-        {
-            "_label": F.col("is_winner").cast("double"),
-            "_w": F.col("weight") * F.when(F.col("is_winner") == 1, models.POSITIVE_WEIGHT).otherwise(1.0),
-        }
-    )
-    rng = random.Random(seed)
-    trials = [{**models.GBT_DEFAULTS, **_sample_gbt_params(rng)} for _ in range(n_trials)]
-    est = GBTClassifier(featuresCol="features", labelCol="_label", weightCol="_w", seed=seed)
-    grid = []
-    for p in trials:
-        grid.append({getattr(est, name): value for name, value in p.items() if name != "seed"})
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="probability", labelCol="_label", metricName="areaUnderROC", numBins=0
-    )
-    cv = CrossValidator(
-        estimator=est, estimatorParamMaps=grid, evaluator=evaluator,
-        foldCol="fold", parallelism=parallelism, seed=seed,
-    )
-    fitted = cv.fit(data)
-    best = max(range(len(trials)), key=lambda i: fitted.avgMetrics[i])
-    rows = [
-        (i, {k2: str(v) for k2, v in p.items()}, float(fitted.avgMetrics[i]), i == best)
-        for i, p in enumerate(trials)
-    ]
-    return spark.createDataFrame(rows, "trial int, params map<string,string>, mean_auc double, best boolean")
-
-
-def tune_network(
-    spark: SparkSession, base: str, n_trials: int = 30, seed: int = 42, max_epochs: int = 50
-) -> DataFrame:
-    """Seeded random search over six network parameters scored by AUC on the
-    20% stratified holdout; returns every trial with the best flagged."""
-    t = Training(spark, base)
-    stats = models.fit_standardizer(t.train, FEATURES)
-    split = sampling.stratified_split(models.standardize(t.train, stats), KEY, seed=seed)
-    fit_rows = materialize(sampling.recency_oversample(split.where(F.col("split") == "train")))
-    hold = materialize(split.where(F.col("split") == "test"))
-    rng = random.Random(seed)
-    rows = []
-    for i in range(n_trials):
-        width, depth = rng.randint(8, 64), rng.randint(1, 3)
-        p = {
-            "hidden": tuple([width] * depth),
-            "steps_per_epoch": rng.randint(3, 8),
-            "step_size": 10 ** rng.uniform(-3, math.log10(0.05)),
-            "solver": rng.choice(["l-bfgs", "gd"]),
-            "patience": 10,
-            "max_epochs": max_epochs,
-        }
-        _, epoch, auc = models.fit_network(fit_rows, hold, FEATURES, seed=seed, **p)
-        rows.append((i, {k2: str(v) for k2, v in p.items()}, float(auc), epoch))
-    best = max(range(len(rows)), key=lambda j: rows[j][2]) if rows else -1
-    out = [(*r, j == best) for j, r in enumerate(rows)]
-    return spark.createDataFrame(
-        out, "trial int, params map<string,string>, holdout_auc double, best_epoch int, best boolean"
-    )
+    temperatures = [(name, part.temperature if part else 1.0) for name, part in loaded.items()]
+    return rows.sparkSession.createDataFrame(temperatures, "model string, temperature double").join(same, "model", "left")

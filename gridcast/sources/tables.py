@@ -6,8 +6,10 @@ through the Hadoop FileSystem of the Spark session.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -39,6 +41,35 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    fs, p = hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+
+
+def create_exclusively(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file with its whole content, or return False if it exists.
+
+    Of several writers exactly one succeeds on local disks (by a hard link) and
+    on file systems whose rename is atomic, like HDFS. Object stores without
+    such a rename need one writer at a time.
+    """
+    fs, p = hadoop_fs(spark, path)
+    fs.mkdirs(p.getParent())
+    if fs.exists(p):
+        return False
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text_marker(spark, draft, text)
+    if fs.getScheme() != "file":
+        return bool(fs.rename(hadoop_fs(spark, draft)[1], p))
+    try:
+        os.link(*[hadoop_fs(spark, f)[1].toUri().getPath() for f in (draft, path)])
+    except FileExistsError:
+        return False
+    return True
+
+
 def write_text_marker(spark: SparkSession, path: str, text: str = "") -> None:
     fs, p = hadoop_fs(spark, path)
     out = fs.create(p, True)
@@ -99,6 +130,39 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(self.path(v))
 
 
+class SharedTable:
+    """A table that several writers change, each from its newest version.
+
+    A change is written to a new folder first. It counts once the writer has
+    created the entry of the next version; a writer that finds the entry taken
+    applies its change again to the version that came first. So nothing is lost,
+    and readers see whole versions only.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def newest(self) -> int:
+        """Number of the newest version, 0 without any."""
+        return max((int(n) for n in list_files(self.spark, f"{self.root}/versions") if n.isdigit()), default=0)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The newest version (or ``version``); an empty table without any."""
+        version = self.newest() if version is None else version
+        if not version:
+            return empty_frame(self.spark, self.schema)
+        folder = read_text_marker(self.spark, f"{self.root}/versions/{version:08d}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/{folder}")
+
+    def change(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store ``change(newest version)`` as the next version and return it."""
+        while True:
+            before, folder = self.newest(), uuid.uuid4().hex
+            change(self.read(before)).select(*self.schema.names).write.parquet(f"{self.root}/data/{folder}")
+            if create_exclusively(self.spark, f"{self.root}/versions/{before + 1:08d}", folder):
+                return self.read(before + 1)
+
+
 # Text layout of CSV copies: a header row, quotes doubled (RFC 4180), null
 # written as \N so that it stays apart from an empty string (""), and
 # leading or trailing blanks kept as they are.
