@@ -184,21 +184,36 @@ def links_of_list(ids: np.ndarray, sets: list[np.ndarray], leader: int, percent:
     return [(int(ids[k]), parts[t]) for k, t in enumerate(tops) if int(ids[k]) != parts[t]]
 
 
-def _probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without most rows whose id is not in ``ids``, so that few texts are shuffled.
+def _bits(ids: DataFrame, key: str) -> DataFrame:
+    """(word, bits): a bit set for the hash of every id, at most 2^18 rows however many ids there are."""
+    word, bit = _place(key)
+    return ids.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+
+
+def _place(key: str) -> tuple[Column, Column]:
+    """Where the bit of an id stands."""
+    slot = F.pmod(F.xxhash64(key), F.lit(1 << 24))
+    return F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64({key}), 64) as int))").alias("bit")
 
-    Each id sets one of 2^24 bits. The bits are sent to all executors as at most
-    2^18 rows, however many ids there are; a join by id has to follow.
-    """
-    def place(key: str) -> tuple[Column, Column]:
-        slot = F.pmod(F.xxhash64(key), F.lit(1 << 24))
-        return F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64({key}), 64) as int))").alias("bit")
 
-    bits = ids.select(*place("rep")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    found = docs.select("*", *place("doc_id")).join(F.broadcast(bits), "word")
+def _probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose id is not in ``ids``, so that few texts are
+    shuffled; a join by id has to follow."""
+    found = docs.select("*", *_place("doc_id")).join(F.broadcast(_bits(ids, "rep")), "word")
     return found.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select(*docs.columns)
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose id is in ``ids``. Only rows whose bit is set
+    are joined by id; all others, most of them, stay where they are."""
+    word, bit = _place("doc_id")
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
+    marked = docs.select(row, "doc_id", word, bit).join(F.broadcast(_bits(ids, "doc_id")), "word", "left")
+    maybe = F.coalesce(F.col("bits").bitwiseAND(F.col("bit")) != 0, F.lit(False))
+    unsure = marked.where(maybe).join(ids, "doc_id", "left_anti")
+    return marked.where(~maybe).select("row.*").unionByName(unsure.select("row.*"))
+
+
 def similar_classes(docs: DataFrame, members: DataFrame, percent: int, block_sets: int) -> DataFrame:
     """(a, b) links between classes, from the whole sets of each joined list.
 
@@ -290,12 +305,13 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     its text are one document and stay once. Rows without an id belong to no
     component and stay.
     """
-    first = near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").count()
-    first = stored(first, "first")
-    kept = docs.join(first.select("doc_id"), "doc_id", "left_semi")
-    if not first.where("count > 1").isEmpty():
-        kept = kept.dropDuplicates(["doc_id", "text"])
-    return docs.where("doc_id IS NULL").unionByName(kept)
+    stays = F.col("doc_id") == F.col("component_id")
+    ids = near_duplicates(docs).groupBy("doc_id").agg(F.count_if(stays).alias("rows"))
+    ids = stored(ids.where("doc_id IS NOT NULL AND rows <> 1"), "repeated")
+    kept = _without(docs, ids.where("rows = 0").select("doc_id"))
+    if not ids.where("rows > 1").isEmpty():
+        kept = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id IS NULL"))
+    return kept
 
 
 def document_components(spark: SparkSession, base: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.decontamination import words_of
-from gridcast.llm.text import table, text_of
+from gridcast.llm.text import stored, table, text_of
 
 BINS = 1 << 20
 
@@ -43,34 +43,39 @@ def word_features(text: str | None, stem_sizes: tuple[int, ...] = (4, 5, 6, 7, 8
     return list(found)
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [word_features(value.as_py()) for value in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int32()))], names=["toxic", "words"])
+def count_features(texts: DataFrame, among: np.ndarray | None = None, least: int = 1) -> np.ndarray:
+    """How many rows of ``texts`` hold each feature, for those in ``among`` and at
+    least ``least`` rows; else 0. Every task passes on one count per feature."""
+    shared = None if among is None else texts.sparkSession.sparkContext.broadcast(among)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BINS, np.int64)
+        for batch in batches:
+            for value in batch.column(0):
+                total[word_features(value.as_py())] += 1
+        found = np.flatnonzero(total) if shared is None else shared.value[total[shared.value] > 0]
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(total[found])], names=["feature", "n"])
+
+    sums = texts.select("text").mapInArrow(count, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+    rows = sums.where(F.col("n") >= least).toArrow()
+    counts = np.zeros(BINS, np.int64)
+    counts[rows["feature"].to_numpy()] = rows["n"].to_numpy()
+    return counts
 
 
 class PositiveUnlabelledClassifier:
-    """Linear classifier over features that are clearly more common in confirmed
-    examples than in unlabelled text: at least ``least_gap`` standard errors."""
+    """Linear classifier over chosen features."""
 
-    def __init__(self, prior: float, least_gap: float = 4.0, rounds: int = 400, rate: float = 0.05, shrink: float = 1e-4):
-        self.prior, self.least_gap, self.rounds, self.rate, self.shrink = prior, least_gap, rounds, rate, shrink
+    def __init__(self, prior: float, rounds: int = 400, rate: float = 0.05, shrink: float = 1e-4):
+        self.prior, self.rounds, self.rate, self.shrink = prior, rounds, rate, shrink
         self.weights: dict[int, float] = {}
         self.bias = -4.0
 
-    def fit(self, positive: list[np.ndarray], unlabelled: list[np.ndarray]) -> PositiveUnlabelledClassifier:
-        if not positive or not unlabelled:
+    def fit(self, chosen: np.ndarray, positive: list[np.ndarray], unlabelled: list[np.ndarray]) -> PositiveUnlabelledClassifier:
+        """Learn from rows that list the places of their features in ``chosen``."""
+        if not positive or not unlabelled or not len(chosen):
             return self
-        held = np.bincount(np.concatenate(positive), minlength=BINS)
-        usual = np.bincount(np.concatenate(unlabelled), minlength=BINS) + 1
-        expected = usual * (len(positive) / len(unlabelled))
-        chosen = np.flatnonzero((held >= 3) & (held - expected >= self.least_gap * np.sqrt(expected)))
-        if not len(chosen):
-            return self
-        column = np.full(BINS, -1)
-        column[chosen] = np.arange(len(chosen))
-        rows = [column[words] for words in (*positive, *unlabelled)]
-        rows = [r[r >= 0] for r in rows]
+        rows = [*positive, *unlabelled]
         row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         col = np.concatenate(rows)
         toxic = np.arange(len(rows)) < len(positive)
@@ -103,31 +108,49 @@ class PositiveUnlabelledClassifier:
         return float(1 / (1 + np.exp(-min(30.0, max(-30.0, total)))))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_positive: int = 10_000, most_unlabelled: int = 20_000) -> PositiveUnlabelledClassifier:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, most_positive: int = 10_000, most_unlabelled: int = 20_000, least_gap: float = 4.0
+) -> PositiveUnlabelledClassifier:
     """Fit on about ``most_positive`` confirmed and ``most_unlabelled`` unlabelled
     documents at most, chosen by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``toxic``; its share of toxic rows is the
     class prior. Without any toxic row every text gets the same low score.
+    Features are those that confirmed examples hold clearly more often than all
+    documents do: by ``least_gap`` standard errors, counted over the whole corpus.
+    Null texts count as empty, repeated rows count each time.
     """
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     total, toxic = known.agg(F.count("toxic"), F.sum("toxic")).first()
     prior = min(0.9, max(1e-4, (toxic or 0) / max(1, total)))
     if not toxic:
         return PositiveUnlabelledClassifier(prior)
-    texts = text_of(docs)
+    texts, documents = text_of(docs), docs.count()
 
     def share(part: DataFrame, rows: int, most: int) -> DataFrame:
         return part.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most / max(1, rows))))
 
-    positive = texts.join(share(known.where("toxic = 1"), toxic, most_positive).select("doc_id"), "doc_id")
-    unlabelled = share(texts, docs.count(), most_unlabelled)
-    sample = positive.select(F.lit(True).alias("toxic"), "text").union(unlabelled.select(F.lit(False), "text"))
-    found = sample.mapInArrow(_features, "toxic boolean, words array<int>").toArrow()
+    # About most_positive ids at most.
+    positive = texts.join(F.broadcast(share(known.where("toxic = 1"), toxic, most_positive).select("doc_id")), "doc_id")
+    positive = stored(positive, "confirmed-examples")
+    held = count_features(positive, least=3)
+    usual = count_features(texts, np.flatnonzero(held)) + 1
+    expected = usual * (positive.count() / max(1, documents))
+    chosen = np.flatnonzero((held > 0) & (held - expected >= least_gap * np.sqrt(expected)))
+    places = docs.sparkSession.sparkContext.broadcast({int(k): place for place, k in enumerate(chosen)})
+
+    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = places.value
+        for batch in batches:
+            rows = [[place[k] for k in word_features(value.as_py()) if k in place] for value in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int32()))], names=["toxic", "features"])
+
+    sample = positive.select(F.lit(True).alias("toxic"), "text").union(share(texts, documents, most_unlabelled).select(F.lit(False), "text"))
+    found = sample.mapInArrow(present, "toxic boolean, features array<int>").toArrow()
     groups: dict[bool, list[np.ndarray]] = {True: [], False: []}
-    for is_toxic, words in zip(found["toxic"].to_pylist(), found["words"]):
-        groups[is_toxic].append(np.asarray(words.values, dtype=np.int64))
-    return PositiveUnlabelledClassifier(prior).fit(groups[True], groups[False])
+    for is_toxic, features in zip(found["toxic"].to_pylist(), found["features"]):
+        groups[is_toxic].append(np.asarray(features.values, dtype=np.int64))
+    return PositiveUnlabelledClassifier(prior).fit(chosen, groups[True], groups[False])
 
 
 def score_toxicity(docs: DataFrame, model: PositiveUnlabelledClassifier) -> DataFrame:

@@ -10,7 +10,7 @@ from gridcast.llm.main_text import extract_main_text
 from gridcast.llm.packing import pack, place
 from gridcast.llm.personal_data import BASE_PATTERNS, KINDS, personal_spans
 from gridcast.llm.tokens import tokenizer_json
-from gridcast.llm.toxicity import PositiveUnlabelledClassifier, word_features
+from gridcast.llm.toxicity import count_features, fit_toxicity, score_toxicity, word_features
 
 
 def test_main_text_leaves_the_frame_out(spark):
@@ -83,13 +83,26 @@ def test_conversations_read_back(spark):
     assert found == {1: [("user", "hi"), ("user", odd), ("assistant", odd), ("assistant", "")], 2: [("", ""), ("tool[NEXT]", "x<")]}
 
 
-def test_toxicity_is_learned_from_unlabelled_text():
+def test_toxicity_is_learned_from_unlabelled_text(spark):
     rng = np.random.default_rng(2)
     plain = lambda: " ".join(f"w{k}" for k in rng.integers(0, 300, 80))
     toxic = lambda: f"{plain()} dolt {plain()} dunce"
-    features = lambda text: np.array(word_features(text))
-    unlabelled = [features(toxic() if k % 10 == 0 else plain()) for k in range(1500)]
-    model = PositiveUnlabelledClassifier(0.1).fit([features(toxic()) for _ in range(200)], unlabelled)
+    # Made-up documents, a fifth of them toxic, as of the labels.
+    rows = [(k, toxic() if k % 10 == 0 or k >= 1500 else plain(), 0.5) for k in range(1700)] + [(1700, None, 0.5), (1701, "", 0.5), (3, "w1", 0.5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score double")
+    labels = spark.createDataFrame([(k, int(k >= 1500)) for k in range(1700) if k >= 1500 or (k < 900 and k % 10)] + [(1600, None)], "doc_id long, toxic int")
+    model = fit_toxicity(docs, labels)
     assert np.mean([model.score(toxic()) >= 0.7 for _ in range(100)]) > 0.95
     assert np.mean([model.score(plain()) >= 0.7 for _ in range(100)]) < 0.02
     assert 0 <= model.score(None) <= 0.7
+    scores = {r["doc_id"]: r["score"] for r in score_toxicity(docs, model).collect()}
+    assert len(scores) == 1702 and scores[1700] == scores[1701] == model.score("")
+    assert score_toxicity(docs.limit(0), fit_toxicity(docs.limit(0), labels)).count() == 0
+    assert fit_toxicity(docs, labels.limit(0)).score("dolt dunce") < 0.7
+
+
+def test_features_are_counted_over_all_rows(spark):
+    texts = ["a b", "b c", None, "b b", ""]
+    found = count_features(spark.createDataFrame([(x,) for x in texts], "text string").repartition(3))
+    want = np.bincount([k for text in texts for k in word_features(text)], minlength=len(found))
+    assert (found == want).all() and found.max() == 3
