@@ -42,6 +42,13 @@ def words_in(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+#: Symbols in their usual places: amounts, shares, names such as R&D, headings, emphasis, and operators of code.
+USUAL_SYMBOLS = (
+    r"\$(?=\s?\d)|(?<=\d)\s?%|(?<=\p{L})&(?=\p{L})|(?<=\s)&(?=\s)|^\s*+#{1,6}(?=\s)|(?<!\S)#(?=[\p{L}\d])"
+    r"|\*{1,2}[^\s*][^*]*+\*{1,2}|&&|\|\||[-=]>|<[-=]|<(?=\S[^<>]*+>)"
+)
+
+
 def count_symbols(text: Column) -> Column:
     return F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", ""))
 
@@ -86,9 +93,12 @@ def menu_lines(lines: Column) -> Column:
 
 def line_fails(line: Column) -> Column:
     """Whether a line breaks a rule. Blank lines never do."""
-    shouted = (F.length(line) >= 12) & ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}")
-    # Two symbols or more, and at least one for five words.
-    decorated = line.rlike(f"[{SYMBOLS}]") & (count_symbols(line) >= F.greatest(F.lit(2), F.size(words_in(line)) / 5))
+    letters, capitals = [F.length(F.regexp_replace(line, f"[^{kind}]++", "")) for kind in (r"\p{L}", r"\p{Lu}")]
+    shouted = (F.length(line) >= 12) & line.rlike(r"^\P{Ll}*+$") & line.rlike(r"\p{Lu}") & (2 * capitals > letters)
+    # Symbols where no word needs them: two or more, and a twelfth of what is written.
+    odd = count_symbols(F.regexp_replace(line, USUAL_SYMBOLS, ""))
+    written = F.length(F.regexp_replace(line, r"\s++", ""))
+    decorated = line.rlike(f"[{SYMBOLS}].*[{SYMBOLS}]") & (odd >= 2) & (12 * odd >= written)
     repetitive = line.rlike(r"(?<!\S)(\S++)(?:\s++\1){5}(?!\S)")
     boilerplate = (F.length(line) <= 200) & F.lower(line).rlike(BOILERPLATE)
     # Marks alone, three or more; a single bracket or dash can belong to code or a list.

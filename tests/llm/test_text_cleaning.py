@@ -2,9 +2,11 @@
 
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from gridcast.llm.decontamination import decontaminate, scan_benchmark, words_of
 from gridcast.llm.line_dedup import dedup_lines, without_repeated_lines
-from gridcast.llm.quality_rules import clean_documents, judge
+from gridcast.llm.quality_rules import clean_documents, judge, line_fails
 
 LINE = "This line stands in several documents"
 SCHEMA = "doc_id long, text string, others string, line int"
@@ -138,3 +140,13 @@ def test_repeated_rows_keep_their_own_findings(spark):
         found = scan_benchmark(docs, items, most_words=most_words).collect()
         assert sorted((r["n_words"], r["n_hit"]) for r in found) == [(2, 2), (14, 14)]
     assert [r["n_hit"] for r in scan_benchmark(docs, items.limit(0)).collect()] == [0, 0]
+
+
+def test_ordinary_lines_stay_and_junk_goes(spark):
+    good = [
+        "The price rose from $5 to $6 in May.", "R&D and M&A teams grew.", "## Getting started", "Use **bold** text for this.",
+        "if (a && b) return a[0] * b;", "北约 NATO 今天在布鲁塞尔举行会议。", "NATOの会議は今日開かれた。", "أعلن NATO عن اجتماع جديد اليوم", "COVID ยังคงแพร่ระบาดในประเทศไทย",
+    ]
+    junk = ["BUY NOW LIMITED OFFER", "x | y | z |", "### $$$ *** WIN %% <<>> ###", "All rights reserved 2020"]
+    rows = spark.createDataFrame([(line,) for line in good + junk], "line string").select("line", line_fails(F.col("line")))
+    assert {line: fails for line, fails in map(tuple, rows.collect())} == {line: line in junk for line in good + junk}
