@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CURRENT_SEASON = 2026
-_INTEGER_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"
+_INTEGER_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT)$"  # 1.0 is a decimal
 
 
 def decode_requests(df: DataFrame, payload: str = "payload", default_year: int = CURRENT_SEASON) -> DataFrame:
@@ -44,7 +44,7 @@ def decode_requests(df: DataFrame, payload: str = "payload", default_year: int =
         return as_int
 
     def present(name: str) -> Column:
-        return F.coalesce(typ(name) != "NULL", F.lit(False))
+        return F.coalesce(~typ(name).isin("VOID", "NULL"), F.lit(False))
 
     d = d.withColumns(
         {

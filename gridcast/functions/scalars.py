@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Landed durations look like '0 days 00:01:21.345000'. Anything else
 # ('NaT', '', garbage) is missing.
-DURATION_PATTERN = r"^(\d+) days (\d{1,2}):(\d{2}):(\d{2}(?:\.\d+)?)$"
+DURATION_PATTERN = r"\A([0-9]+) days ([0-9]{2}):([0-5][0-9]):([0-5][0-9](?:\.[0-9]+)?)\z"
 
 
 def _col(c) -> Column:
@@ -30,7 +30,7 @@ def duration_seconds(c) -> Column:
         return F.regexp_extract(c, DURATION_PATTERN, i)
 
     secs = (
-        part(1).cast(dec) * F.lit(86400).cast(dec)
+        part(1).try_cast(dec) * F.lit(86400).cast(dec)
         + part(2).cast(dec) * F.lit(3600).cast(dec)
         + part(3).cast(dec) * F.lit(60).cast(dec)
         + part(4).cast(dec)

@@ -13,6 +13,7 @@ from gridcast.plans.base import RaceData
 from gridcast.plans.results import build_results, build_snapshot
 from gridcast.schemas import FEATURES
 from gridcast.session import materialize, scratch_path
+from gridcast.sources.tables import VersionedTable
 
 KEY = RACE + ["driver_abbr"]
 VOCAB_COLUMNS = {"circuit": "circuit_encoded", "team": "constructor_encoded"}
@@ -131,13 +132,10 @@ def training_features(spark: SparkSession, base: str, out: str | None = None) ->
     """Build and store the vocabulary and the training matrix; return the matrix."""
     out = out or scratch_path(spark, "training-features")
     results = materialize(build_results(RaceData(spark, base)))
-    vocab = vocabulary_of(results)
-    vocab.write.mode("errorifexists").parquet(f"{out}/vocabulary")
-    vocab = spark.read.parquet(f"{out}/vocabulary")
-    build_training_features(results, vocab).write.mode("errorifexists").partitionBy("year").parquet(
-        f"{out}/features"
-    )
-    return spark.read.parquet(f"{out}/features").select(*KEY, *FEATURES, "is_winner")
+    vocab, codes = vocabulary_of(results), VersionedTable(spark, f"{out}/vocabulary")
+    vocab = codes.read(vocab.schema, codes.write(vocab))
+    matrix, table = build_training_features(results, vocab), VersionedTable(spark, f"{out}/features")
+    return table.read(matrix.schema, table.write(matrix, partition_by=["year"])).select(*KEY, *FEATURES, "is_winner")
 
 
 def live_features(spark: SparkSession, base: str, with_history: bool = True) -> DataFrame:

@@ -138,10 +138,13 @@ def scorecard(spark: SparkSession, base: str, out: str | None = None) -> DataFra
 def report_export(
     spark: SparkSession, base: str, out: str | None = None, importance: DataFrame | None = None
 ) -> DataFrame:
-    """Publish ledger, scorecard and, if given, a feature-importance table as
-    text tables (replacing earlier exports) and return the scorecard's as read
+    """Publish ledger, scorecard and feature importance (the given table, or the
+    newest one that a training run stored under ``out``) as text tables (replacing earlier exports) and return the scorecard's as read
     back. An empty ledger replaces nothing."""
     out = out or scratch_path(spark, "report")
+    trained = VersionedTable(spark, f"{out}/feature_importance")
+    if importance is None and trained.latest_version():
+        importance = spark.read.parquet(trained.path(trained.latest_version()))
     settled, card = stored_scorecard(spark, base, out)
     publish_exports(spark, f"{out}/exports", ledger=settled, scorecard=card, feature_importance=importance)
     if latest_export(spark, f"{out}/exports/scorecard") is None:

@@ -15,7 +15,7 @@ from gridcast.operators import sessions, weather
 from gridcast.plans.base import RaceData
 from gridcast.schemas import RESULTS, SNAPSHOT
 from gridcast.session import scratch_path
-from gridcast.sources.tables import VersionedTable, read_csv, write_csv
+from gridcast.sources.tables import CSV_OPTIONS, VersionedTable, read_csv
 
 log = logging.getLogger(__name__)
 
@@ -87,13 +87,6 @@ def ingest_counts(results: DataFrame) -> DataFrame:
     )
 
 
-def store_results(spark: SparkSession, results: DataFrame, path: str) -> DataFrame:
-    """Write the results table, partitioned by year, to the new folder
-    ``path`` and read it back."""
-    results.write.mode("errorifexists").partitionBy("year").parquet(path)
-    return read_results(spark, path)
-
-
 def read_results(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RESULTS).parquet(path).select(*RESULTS_COLUMNS)
 
@@ -105,10 +98,11 @@ def results_table(spark: SparkSession, base: str, out: str | None = None) -> Dat
     """Build the results table, store it partitioned by year with a headed
     CSV copy and per-race ingest counts, and return the stored table."""
     out = out or scratch_path(spark, "results")
-    stored = store_results(spark, build_results(RaceData(spark, base)), f"{out}/results")
-    write_csv(stored, f"{out}/results_csv")
+    table = VersionedTable(spark, f"{out}/results")
+    stored = read_results(spark, table.path(table.write(build_results(RaceData(spark, base)), partition_by=["year"])))
+    VersionedTable(spark, f"{out}/results_csv").write(stored, kind="csv", options=CSV_OPTIONS)
     counts = ingest_counts(stored)
-    counts.write.mode("errorifexists").parquet(f"{out}/ingest_summary")
+    VersionedTable(spark, f"{out}/ingest_summary").write(counts)
     totals = counts.agg(F.count(F.lit(1)), F.sum("drivers"), F.sum("winners")).first()
     log.info("results table: %s races, %s rows, %s winners", *totals)
     return stored
@@ -148,10 +142,10 @@ def ingest_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def scan_results_csv(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Write the results table as headed CSV and read it back with the
-    declared schema; a path that does not exist reads as an empty table."""
-    path = path or scratch_path(spark, "results-csv")
-    write_csv(build_results(RaceData(spark, base)), path)
-    return read_csv(spark, path, RESULTS)
+    declared schema. Each run writes a new version under ``path``."""
+    table = VersionedTable(spark, path or scratch_path(spark, "results-csv"))
+    version = table.write(build_results(RaceData(spark, base)), kind="csv", options=CSV_OPTIONS)
+    return read_csv(spark, table.path(version), RESULTS)
 
 
 def circuit_backfill(spark: SparkSession, base: str) -> DataFrame:
@@ -173,9 +167,9 @@ def qualifying_snapshot(spark: SparkSession, base: str, out: str | None = None)
     data = RaceData(spark, base)
     out = out or scratch_path(spark, "qualifying-snapshot")
     rejected = sessions.qualifying_guard(data.quali_rows).where(~F.col("accepted"))
-    rejected.write.mode("errorifexists").parquet(f"{out}/rejected")
-    build_snapshot(data).write.mode("errorifexists").partitionBy("year").parquet(f"{out}/snapshot")
-    n = spark.read.parquet(f"{out}/rejected").count()
+    refused, table = VersionedTable(spark, f"{out}/rejected"), VersionedTable(spark, f"{out}/snapshot")
+    n = refused.read(rejected.schema, refused.write(rejected)).count()
+    version = table.write(build_snapshot(data), partition_by=["year"])
     if n:
         log.warning("qualifying guard rejected %d race(s)", n)
-    return spark.read.schema(SNAPSHOT).parquet(f"{out}/snapshot").select(*SNAPSHOT_COLUMNS)
+    return spark.read.schema(SNAPSHOT).parquet(table.path(version)).select(*SNAPSHOT_COLUMNS)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.schemas import LEDGER_COLUMNS
 from gridcast.sources.exports import latest_export
+from gridcast.sources.tables import hadoop_fs
 
 # Table name -> export folder.
 TABLES = {
@@ -13,6 +15,13 @@ TABLES = {
     "feature_importance": "feature_importance",
     "model_accuracy": "scorecard",
 }
+METRICS = [f"{m}_{k}" for m in ("gbt", "mlp") for k in ("accuracy_cumul", "brier", "brier_cumul", "pos_mae_cumul")]
+#: Columns of a table before its first export.
+COLUMNS = {
+    "ledger": LEDGER_COLUMNS,
+    "feature_importance": ["feature", "importance_gbt", "importance_mlp", "trained_at"],
+    "scorecard": [*LEDGER_COLUMNS, "race_label", *METRICS],
+}
 
 
 def _quote(name: str) -> str:
@@ -26,7 +35,13 @@ def declare_tables(spark: SparkSession, exports: str, database: str | None = Non
     rows = []
     for table, folder in TABLES.items():
         path = latest_export(spark, f"{exports}/{folder}")
-        columns = spark.read.option("header", True).csv(path).columns
+        if path is None:  # nothing exported yet: an empty table
+            path = f"{exports}/{folder}/none"
+            fs, empty = hadoop_fs(spark, path)
+            fs.mkdirs(empty)
+            columns = COLUMNS[folder]
+        else:
+            columns = spark.read.option("header", True).csv(path).columns
         name = f"{_quote(database)}.{_quote(table)}" if database else _quote(table)
         ddl = ", ".join(f"{_quote(c)} STRING" for c in columns)
         spark.sql(

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcast.plans.ledger import read_ledger, upsert
+from gridcast.plans.base import RaceData
+from gridcast.plans.ledger import read_ledger, settle, upsert
 from gridcast.schemas import LEDGER_COLUMNS
 from gridcast.session import scratch_path
+from gridcast.streaming.request_stream import stream_predictions
 from gridcast.streaming.sources import dedupe_stream, read_stream
 
 
@@ -41,6 +43,22 @@ def start_ledger_stream(
     return writer.start()
 
 
+def shared_ledger(spark: SparkSession, base: str, out: str | None = None, as_of: str | None = None) -> DataFrame:
+    """Keep one ledger through whole race weekends: streamed pick updates, forecasts
+    for requests read as a stream, and settlement between and after them.
+
+    All three change the same stored ledger, each from its newest version, so they
+    may also run at once. Running it again into ``out`` goes on where the streams
+    stopped; error records of bad requests stay with the responses.
+    """
+    out = out or scratch_path(spark, "shared-ledger")
+    store, data = f"{out}/ledger", RaceData(spark, base)
+    start_ledger_stream(spark, base, store, f"{out}/updates").awaitTermination()
+    settle(spark, store, data)
+    stream_predictions(spark, base, f"{out}/requests", as_of, ledger=store)
+    return settle(spark, store, data)
+
+
 def stream_ledger_upsert(
     spark: SparkSession,
     base: str,

@@ -51,7 +51,7 @@ def answer(requests: DataFrame, picks: DataFrame) -> DataFrame:
     )
 
 
-def handle_batch(spark: SparkSession, out: str, picks: DataFrame, batch: DataFrame, batch_id: int) -> None:
+def handle_batch(spark: SparkSession, out: str, ledger: str, picks: DataFrame, batch: DataFrame, batch_id: int) -> None:
     """Record the picks, then the responses. After a stop in between, the
     replayed batch does both again: the ledger stays the same, and of several
     response attempts one is read."""
@@ -62,7 +62,7 @@ def handle_batch(spark: SparkSession, out: str, picks: DataFrame, batch: DataFra
         if not uploads.isEmpty():
             order = F.struct("received_at", "request_id")
             updates = uploads.select(*PREDICTION_COLUMNS, order.alias("_order"))
-            upsert(spark, f"{out}/ledger", updates, "_order", forecast=True)
+            upsert(spark, ledger, updates, "_order", forecast=True)
         answered.select(*RESPONSE_COLUMNS, "error").write.parquet(new_attempt(f"{out}/responses/batch_id={batch_id}"))
     finally:
         answered.unpersist()
@@ -75,9 +75,11 @@ def stream_predictions(
     as_of: dt.datetime | str | None = None,
     temperature: float = 2.0,
     max_files_per_trigger: int | None = None,
+    ledger: str | None = None,
 ) -> DataFrame:
     """Answer every request available now through the streaming query and
-    return one response per distinct request id."""
+    return one response per distinct request id. The picks go to the ledger
+    under ``ledger``, by default one below ``out``."""
     data = RaceData(spark, base)
     out = out or scratch_path(spark, "request-stream")
     picks = materialize(
@@ -85,7 +87,7 @@ def stream_predictions(
     ).select(*PREDICTION_COLUMNS)
     reqs = dedupe_stream(read_stream(spark, base, "requests", max_files_per_trigger), "requests")
     q = (
-        reqs.writeStream.foreachBatch(lambda df, bid: handle_batch(spark, out, picks, df, bid))
+        reqs.writeStream.foreachBatch(lambda df, bid: handle_batch(spark, out, ledger or f"{out}/ledger", picks, df, bid))
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()

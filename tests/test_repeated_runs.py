@@ -7,11 +7,10 @@ from gridcast.operators.probability import backtest
 from gridcast.plans import predict
 from gridcast.plans import ledger as ledger_jobs
 from gridcast.plans.base import RaceData
-from gridcast.plans.ledger import read_ledger, upsert, write_ledger
+from gridcast.plans.ledger import read_ledger, stored_ledger, upsert
 from gridcast.sources import catalog
 from gridcast.sources.exports import read_export
 from gridcast.sources.landed import read_landed
-from gridcast.sources.tables import VersionedTable
 from gridcast.streaming import ledger_stream, request_stream
 
 RACE = "series_id int, year int, round int"
@@ -36,8 +35,7 @@ def test_new_checkpoint_and_settled_cells(spark, sf0001, tmp_path):
     store = str(tmp_path / "ledger")
     updates = read_landed(spark, sf0001, "pick_updates")
     ledger_stream.apply_batch(spark, store, updates.where("update_id % 2 = 0"), 0)
-    settled = read_ledger(spark, store).withColumn("actual_winner", F.lit("AAA"))
-    write_ledger(spark, store, settled)
+    settled = stored_ledger(spark, store).change(lambda ledger: ledger.withColumn("actual_winner", F.lit("AAA")))
     ledger_stream.apply_batch(spark, store, updates.where("update_id % 2 = 1"), 0)  # another checkpoint starts at 0
     final = read_ledger(spark, store)
     assert final.count() == updates.select("series_id", "year", "round").distinct().count()
@@ -56,7 +54,7 @@ def test_requests_survive_a_stop_between_ledger_and_responses(spark, sf0001, tmp
         with pytest.raises(Exception):
             request_stream.stream_predictions(spark, sf0001, out=out)
     assert rows(request_stream.stream_predictions(spark, sf0001, out=out)) == whole
-    assert VersionedTable(spark, f"{out}/ledger").latest_version()
+    assert stored_ledger(spark, f"{out}/ledger").newest()
 
 
 def test_backtest_keeps_races_without_any_score(spark):
