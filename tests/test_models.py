@@ -5,11 +5,11 @@ as the fitted one."""
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.operators import models, probability, sampling
+from gridcast.operators import boosting, models, network, probability, sampling
 from gridcast.plans import models as jobs
-from gridcast.plans import scoring
+from gridcast.plans import replay, scoring, tuning
 from gridcast.schemas import FEATURES
-from gridcast.sources.bundle import load_bundle, save_bundle
+from gridcast.sources.bundle import Part, load_bundle, save_bundle
 
 
 def _auc(df, score="p_win", label="is_winner"):
@@ -29,19 +29,27 @@ def planted(spark):
 
 
 def test_trees_learn_planted_signal(planted):
-    m = models.fit_boosted_trees(planted, ["x", "noise"], params={"maxIter": 20, "maxDepth": 3})
-    assert _auc(models.score(m, planted, ["x", "noise"])) > 0.9
+    settings = boosting.TreeSettings(trees=20, max_depth=3, learning_rate=0.3)
+    m = boosting.fit_trees(planted, ["x", "noise"], ["id"], settings=settings)
+    assert _auc(models.score(m, planted)) > 0.95
+    assert m.importance()["x"] > 0.8 and sum(m.importance().values()) == pytest.approx(1)
+
+
+def test_trees_do_not_depend_on_the_number_of_tasks(planted):
+    settings = boosting.TreeSettings(trees=3, max_depth=2)
+    fits = [boosting.fit_trees(planted, ["x", "noise"], ["id"], settings=settings, tasks=k) for k in (1, 3)]
+    assert fits[0].nodes.equals(fits[1].nodes)
 
 
 def test_network_learns_planted_signal(planted):
-    train = planted.where(F.col("id") % 5 != 0)
-    hold = planted.where(F.col("id") % 5 == 0)
-    stats = models.fit_standardizer(train, ["x", "noise"])
-    m, epoch, auc = models.fit_network(
-        models.standardize(train, stats), models.standardize(hold, stats), ["x", "noise"],
-        hidden=(8,), max_epochs=15, patience=5,
-    )
-    assert auc > 0.9 and 1 <= epoch <= 15
+    stats = models.fit_standardizer(planted, ["x", "noise"])
+    rows = models.standardize(planted, stats).withColumn("held_out", F.col("id") % 5 == 0)
+    settings = network.NetworkSettings(width=8, epochs=15, patience=5)
+    m = network.fit_network(rows, ["x", "noise"], ["id"], "held_out", settings=settings)
+    assert _auc(models.score(m, rows.where("held_out"))) > 0.95 and 1 <= m.epochs <= 15
+    settings = network.NetworkSettings(width=8, epochs=1, batches=2)
+    first, second = [network.fit_network(rows, ["x", "noise"], ["id"], "held_out", settings=settings, tasks=k) for k in (1, 2)]
+    assert all(abs(a - b).max() < 1e-6 for a, b in zip(first.layers, second.layers))
 
 
 def test_standardizer_population_deviation(spark):
@@ -102,21 +110,61 @@ def test_importance(spark, sf001, trained):
     assert imp[0]["trained_at"].endswith("Z")
 
 
-def test_loaded_bundle_scores_like_the_fitted_one(spark, sf001, tmp_path, monkeypatch):
+@pytest.fixture
+def quick_fits(monkeypatch):
+    trees, net = boosting.TreeSettings(trees=10), network.NetworkSettings(epochs=2)
+    monkeypatch.setitem(jobs.FITS, "gbt", lambda rows: (jobs.fit_gbt(rows, trees), {}))
+    monkeypatch.setitem(jobs.FITS, "mlp", lambda rows: jobs.fit_mlp(rows, net))
+
+
+def test_loaded_bundle_scores_like_the_fitted_one(spark, sf001, tmp_path, quick_fits):
     t = jobs.Training(spark, sf001)
-    monkeypatch.setattr(jobs, "fit_gbt", lambda rows: models.fit_boosted_trees(rows, FEATURES, params={"maxIter": 10}))
-    monkeypatch.setitem(models.MLP_DEFAULTS, "max_epochs", 2)
-    fitted = jobs.fit_bundle(t)
+    fitted = jobs.fit_parts(t)
     save_bundle(spark, str(tmp_path), fitted)
-    found = jobs.compare_bundles(fitted, load_bundle(spark, str(tmp_path)), t.test).collect()
+    loaded = load_bundle(spark, str(tmp_path))
+    found = jobs.compare_bundles(fitted, loaded, t.test).collect()
     assert {r["model"] for r in found} == {"gbt", "mlp"}
     assert all(r["rows"] == t.test.count() and r["max_abs_diff"] == 0.0 for r in found)
 
-    save_bundle(spark, str(tmp_path), fitted | {"mlp": None})
-    counts = jobs.score_bundle(load_bundle(spark, str(tmp_path)), t.test).groupBy("model").agg(F.count("win_prob")).collect()
+    # One model trained again, with codes that have moved since: the other's forecasts stay.
+    moved = t.vocabulary.withColumn("code", F.col("code") + 7)
+    save_bundle(spark, str(tmp_path), {"gbt": Part(fitted["gbt"].model, moved)})
+    again = load_bundle(spark, str(tmp_path))
+    changed = {r["model"]: r["max_abs_diff"] for r in jobs.compare_bundles(loaded, again, t.test).collect()}
+    assert changed["mlp"] == 0.0 and changed["gbt"] > 0
+    save_bundle(spark, str(tmp_path / "one"), {"gbt": fitted["gbt"]})
+    counts = jobs.score_parts(load_bundle(spark, str(tmp_path / "one")), t.test).groupBy("model").agg(F.count("win_prob")).collect()
     assert dict(map(tuple, counts)) == {"gbt": t.test.count(), "mlp": 0}
 
 
+def test_replayed_season_keeps_one_scorecard_row_a_race(spark, sf001, tmp_path, quick_fits):
+    card = replay.season_replay(spark, sf001, out=str(tmp_path / "replay")).collect()
+    races = {(r["series_id"], r["year"], r["round"]) for r in card}
+    assert len(races) == len(card) and min(r["year"] for r in card) == 2025
+    assert all(r["predicted_winner_gbt"] and r["predicted_winner_mlp"] for r in card)
+    settled = [r for r in card if r["actual_winner"]]
+    assert all(r["gbt_correct"] == (r["predicted_winner_gbt"] == r["actual_winner"]) for r in settled)
+
+
+def test_searches_score_every_trial(spark, sf001, tmp_path, monkeypatch):
+    drawn = {k: boosting.TreeSettings(trees=20, max_depth=k + 2, learning_rate=0.1) for k in range(2)}
+    monkeypatch.setattr(tuning, "tree_trials", lambda n, seed: drawn)
+    found = tuning.tune_boosted_trees(spark, sf001, folds=2, out=str(tmp_path / "trees")).collect()
+    assert [r["trial"] for r in found] == [0, 1] and sum(r["best"] for r in found) == 1
+    best = max(found, key=lambda r: r["mean_auc"])
+    assert best["best"] and best["mean_auc"] > 0.7
+    assert tuning.best_settings(spark, str(tmp_path / "trees"), boosting.TreeSettings) == drawn[best["trial"]]
+
+
+def test_draws_stay_in_their_ranges():
+    trees, nets = tuning.tree_trials(30, 42), tuning.network_trials(30, 42)
+    assert trees == tuning.tree_trials(30, 42) and len(set(trees.values())) == len(set(nets.values())) == 30
+    for s in trees.values():
+        assert 200 <= s.trees <= 1000 and 3 <= s.max_depth <= 8 and 0.001 <= s.learning_rate <= 0.3
+        assert 0.5 <= s.row_share <= 1 and 0.5 <= s.feature_share <= 1 and 1 <= s.min_leaf_weight <= 10 and 0 <= s.min_split_gain <= 1
+    assert all(8 <= s.width <= 64 and 3 <= s.steps <= 8 and 0.001 <= s.learning_rate <= 0.05 for s in nets.values())
+
+
 def test_seasons_without_training_rows_give_null_scores(spark, sf0001):
     assert jobs.score_models(spark, sf0001).where("win_prob is not null").count() == 0
     assert jobs.train_models(spark, sf0001).where("predicted_winner_gbt is not null").count() == 0
