@@ -310,9 +310,11 @@ def model_bundle(spark: SparkSession, base: str, root: str | None = None) -> Dat
 
 
 def compare_bundles(fitted: dict[str, Part | None], loaded: dict[str, Part | None], rows: DataFrame) -> DataFrame:
-    """Per model: its temperature, the rows scored and the largest difference."""
-    before = score_parts(fitted, rows).select(*KEY, "model", F.col("win_prob").alias("p0"))
-    after = score_parts(loaded, rows).select(*KEY, "model", F.col("win_prob").alias("p1"))
+    """Per model: its temperature, the rows scored and the largest difference of a
+    calibrated score. (Sums over a race would differ in their last digits with the
+    order of its rows.)"""
+    before = score_parts(fitted, rows).select(*KEY, "model", F.col("calibrated").alias("p0"))
+    after = score_parts(loaded, rows).select(*KEY, "model", F.col("calibrated").alias("p1"))
     same = before.join(after, KEY + ["model"], "full").groupBy("model").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(F.abs(F.col("p0") - F.col("p1"))).alias("max_abs_diff"),

@@ -124,7 +124,7 @@ def test_loaded_bundle_scores_like_the_fitted_one(spark, sf001, tmp_path, quick_
     loaded = load_bundle(spark, str(tmp_path))
     found = jobs.compare_bundles(fitted, loaded, t.test).collect()
     assert {r["model"] for r in found} == {"gbt", "mlp"}
-    assert all(r["rows"] == t.test.count() and r["max_abs_diff"] == 0.0 for r in found)
+    assert [(r["rows"], r["max_abs_diff"]) for r in found] == [(t.test.count(), 0.0)] * 2
 
     # One model trained again, with codes that have moved since: the other's forecasts stay.
     moved = t.vocabulary.withColumn("code", F.col("code") + 7)
