@@ -13,9 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.text import WHITESPACE, ascii_lower, stored, table, with_text
+from gridcast.llm.text import WHITESPACE, Scratch, ascii_lower, bit_of, id_bits, stored, table, with_text
 
 HASH = ["hash1", "hash2"]
+#: Largest filter of document ids: 2^27 bits, in 2 million rows.
+MOST_BITS = 1 << 27
+
+
+def version_of(text: str) -> Column:
+    """Tells texts of one id apart."""
+    return F.xxhash64(F.coalesce(text, F.lit(""))).alias("version")
 
 
 def line_key(line: Column) -> Column:
@@ -24,22 +31,24 @@ def line_key(line: Column) -> Column:
 
 
 def keyed_lines(docs: DataFrame, min_length: int) -> DataFrame:
-    """(doc_id, line, hash1, hash2) of every line whose key has ``min_length`` or more characters.
+    """(doc_id, version, line, hash1, hash2) of every line whose key has ``min_length`` or more characters.
 
-    Two 64-bit hashes with different seeds stand for the key.
+    Two 64-bit hashes with different seeds stand for the key; ``version`` tells
+    texts of one id apart.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line", "words"))
-    keys = lines.select("doc_id", "line", line_key(F.col("words")).alias("key")).where(F.length("key") >= min_length)
-    return keys.select("doc_id", "line", F.xxhash64("key").alias("hash1"), F.xxhash64(F.lit(1), "key").alias("hash2"))
+    lines = docs.select("doc_id", version_of("text"), F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line", "words"))
+    keys = lines.select("doc_id", "version", "line", line_key(F.col("words")).alias("key")).where(F.length("key") >= min_length)
+    return keys.select("doc_id", "version", "line", F.xxhash64("key").alias("hash1"), F.xxhash64(F.lit(1), "key").alias("hash2"))
 
 
 class LineRuns:
     """Runs of (hash1, hash2, documents, keeper), in levels of at most ``fan_in`` runs.
 
-    Every run is a new table in the shared folder, sorted by hash, and never changes.
+    Every run is a new table in ``scratch``, sorted by hash, and never changes.
     """
 
-    def __init__(self, min_documents: int, fan_in: int = 4):
+    def __init__(self, scratch: Scratch, min_documents: int, fan_in: int = 4):
+        self.scratch = scratch
         self.min_documents = min_documents
         self.fan_in = fan_in
         self.levels: list[list[DataFrame]] = [[]]
@@ -68,24 +77,24 @@ class LineRuns:
     def _place(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
             self.levels.append([])
-        self.levels[level].append(stored(run.sortWithinPartitions(*HASH), f"line-run-{level}"))
+        self.levels[level].append(self.scratch.stored(run.sortWithinPartitions(*HASH), f"line-run-{level}"))
         if len(self.levels[level]) == self.fan_in:
             full, self.levels[level] = self.levels[level], []
             self._place(self._merged(full), level + 1)
 
 
 def repeated_lines(docs: DataFrame, min_length: int = 20, min_documents: int = 3, batches: int = 4, fan_in: int = 3) -> DataFrame:
-    """(doc_id, dropped): numbers of the lines, from 0, that each document loses."""
-    bounds = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    low, high = bounds[0] or 0, bounds[1] or 0
-    width = (high - low) // batches + 1
-    batch = F.floor((F.lit(high) - F.col("doc_id")) / width).cast("int")
-    lines = stored(keyed_lines(docs, min_length).withColumn("batch", F.coalesce(batch, F.lit(0))), "lines")
-    runs = LineRuns(min_documents, fan_in)
-    for number in range(batches):
-        runs.add(lines.where(F.col("batch") == number))
-    lost = lines.join(runs.settled(), HASH).where("doc_id <> keeper")
-    return lost.groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
+    """(doc_id, version, dropped): numbers of the lines, from 0, that each document loses."""
+    shares = F.array(*[F.lit(k / batches) for k in range(1, batches)])
+    bounds = docs.agg(F.percentile_approx("doc_id", shares)).first()[0] or []
+    above = [F.when(F.col("doc_id") > bound, F.lit(1)).otherwise(F.lit(0)) for bound in set(bounds)]
+    with Scratch(docs.sparkSession) as scratch:
+        lines = scratch.stored(keyed_lines(docs, min_length).withColumn("batch", sum(above, F.lit(0))), "lines")
+        runs = LineRuns(scratch, min_documents, fan_in)
+        for number in range(len(above), -1, -1):
+            runs.add(lines.where(F.col("batch") == number))
+        lost = lines.join(runs.settled(), HASH).where("doc_id <> keeper")
+        return stored(lost.groupBy("doc_id", "version").agg(F.collect_set("line").alias("dropped")), "lost-lines")
 
 
 def dedup_lines(docs: DataFrame, **options: int) -> DataFrame:
@@ -96,16 +105,25 @@ def dedup_lines(docs: DataFrame, **options: int) -> DataFrame:
     least ``min_documents`` documents stays only in the document with the
     largest id that holds it, there as often as it occurs. All other lines
     stay, in order. A null or empty text is one empty line. Rows that repeat a
-    ``doc_id`` count as one document. No rows give no rows.
+    ``doc_id`` count as one document, but each loses lines of its own text
+    only. Rows without an id lose none. No rows give no rows.
     """
     others = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"])
-    texts = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"), others.alias("others"))
-    marked = texts.join(repeated_lines(docs, **options).withColumnRenamed("doc_id", "id"), F.col("doc_id") == F.col("id"), "left")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), version_of("text"), others.alias("others"))
+    lost = repeated_lines(docs, **options)
+    # Only texts that may lose a line are shuffled; a bit for each of their ids tells them apart.
+    size = min(MOST_BITS, 1 << (16 * lost.count() + 64).bit_length())
+    word, bit = bit_of("doc_id", size)
+    marked = texts.withColumns({"word": word, "bit": bit}).join(F.broadcast(id_bits(lost, "doc_id", size)), "word", "left")
+    loses = F.coalesce(F.col("bits").bitwiseAND(F.col("bit")) != 0, F.lit(False))
+    columns = ["doc_id", "text", "others", "dropped"]
+    changed = marked.where(loses).join(lost, ["doc_id", "version"], "left").select(columns)
+    same = marked.where(~loses).withColumn("dropped", F.lit(None).cast("array<int>")).select(columns)
+    lines = F.split("text", "\n")
+    cut = changed.unionByName(same).select("*", lines.alias("lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
-    text = F.when(F.col("dropped").isNull(), F.array_join("lines", "\n")).otherwise(
-        F.array_join(F.transform(kept, lambda k: F.get("lines", k)), "\n")
-    )
-    return marked.select(
+    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda k: F.get("lines", k)), "\n"))
+    return cut.select(
         "doc_id",
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),

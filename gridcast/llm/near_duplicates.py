@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.text import stored, table, text_of
+from gridcast.llm.text import bit_of, id_bits, stored, table, text_of
 
 SKETCH = 40
 SHARED = 9
@@ -184,31 +184,19 @@ def links_of_list(ids: np.ndarray, sets: list[np.ndarray], leader: int, percent:
     return [(int(ids[k]), parts[t]) for k, t in enumerate(tops) if int(ids[k]) != parts[t]]
 
 
-def _bits(ids: DataFrame, key: str) -> DataFrame:
-    """(word, bits): a bit set for the hash of every id, at most 2^18 rows however many ids there are."""
-    word, bit = _place(key)
-    return ids.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bits"))
-
-
-def _place(key: str) -> tuple[Column, Column]:
-    """Where the bit of an id stands."""
-    slot = F.pmod(F.xxhash64(key), F.lit(1 << 24))
-    return F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64({key}), 64) as int))").alias("bit")
-
-
 def _probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without most rows whose id is not in ``ids``, so that few texts are
     shuffled; a join by id has to follow."""
-    found = docs.select("*", *_place("doc_id")).join(F.broadcast(_bits(ids, "rep")), "word")
+    found = docs.select("*", *bit_of("doc_id")).join(F.broadcast(id_bits(ids, "rep")), "word")
     return found.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select(*docs.columns)
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose id is in ``ids``. Only rows whose bit is set
     are joined by id; all others, most of them, stay where they are."""
-    word, bit = _place("doc_id")
+    word, bit = bit_of("doc_id")
     row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
-    marked = docs.select(row, "doc_id", word, bit).join(F.broadcast(_bits(ids, "doc_id")), "word", "left")
+    marked = docs.select(row, "doc_id", word, bit).join(F.broadcast(id_bits(ids, "doc_id")), "word", "left")
     maybe = F.coalesce(F.col("bits").bitwiseAND(F.col("bit")) != 0, F.lit(False))
     unsure = marked.where(maybe).join(ids, "doc_id", "left_anti")
     return marked.where(~maybe).select("row.*").unionByName(unsure.select("row.*"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.text import WHITESPACE, stored, table, with_text
+from gridcast.llm.text import WHITESPACE, table, with_text
 
 SYMBOLS = "#*$%&|<>"
 #: Phrases of legal and site boilerplate, in lower case.
@@ -182,10 +182,12 @@ def judge(docs: DataFrame, most_lost: float = 0.3, least_words: int = 50) -> Dat
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents worth keeping, without their failing lines, in the columns of ``docs``.
 
-    The verdicts are stored first: a filter on them would else be moved below
-    the steps that compute them and repeat each step's work many times over.
+    Each verdict passes through a generator of one row: a filter on it would
+    else be moved below the steps that compute it and repeat their work.
     """
-    return with_text(stored(judge(docs), "judged").where("kept"), "cleaned", docs.columns)
+    judged = judge(docs)
+    rows = judged.select(F.inline(F.array(F.struct("kept", "cleaned", "others"))))
+    return with_text(rows.where("kept"), "cleaned", docs.columns)
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,5 +42,39 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Stored tables of one step, in a folder of their own that goes when the step is over.
+
+    Only tables that no later step reads belong here.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = scratch_path(spark, "step")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *failure: object) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def bit_of(key: str, size: int = 1 << 24) -> tuple[Column, Column]:
+    """Where the bit of an id stands among ``size`` bits: its word and its place there."""
+    slot = F.pmod(F.xxhash64(key), F.lit(size))
+    return F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64({key}), 64) as int))").alias("bit")
+
+
+def id_bits(ids: DataFrame, key: str, size: int = 1 << 24) -> DataFrame:
+    """(word, bits): a bit set for the hash of every id, at most ``size`` / 64 rows however many ids there are."""
+    return ids.select(*bit_of(key, size)).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+
+
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")

@@ -150,3 +150,14 @@ def test_ordinary_lines_stay_and_junk_goes(spark):
     junk = ["BUY NOW LIMITED OFFER", "x | y | z |", "### $$$ *** WIN %% <<>> ###", "All rights reserved 2020"]
     rows = spark.createDataFrame([(line,) for line in good + junk], "line string").select("line", line_fails(F.col("line")))
     assert {line: fails for line, fails in map(tuple, rows.collect())} == {line: line in junk for line in good + junk}
+
+
+def test_ids_of_any_size_and_two_texts_of_one_id(spark):
+    ids = [-(2**63), -5, 0, 7, 2**63 - 1]
+    rows = [(k, f"own line of document {k} and no other\n{LINE}") for k in ids]
+    # One id with two texts: each loses only the shared line, which stands at another place.
+    rows += [(7, f"{LINE}\na private line that nobody else has"), (None, LINE), (7, rows[3][1])]
+    docs = spark.createDataFrame([(k, text, "x", 1) for k, text in rows], SCHEMA)
+    found = Counter((r["doc_id"], r["kept_text"]) for r in dedup_lines(docs).collect())
+    drop = lambda text: "\n".join(line for line in text.split("\n") if line != LINE)
+    assert found == Counter((k, text if k in (None, 2**63 - 1) else drop(text)) for k, text in rows)
