@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.llm.text import let, running
+
 #: Marks that open a block; any other role is written out between [ROLE] and [/ROLE].
 ROLE_MARKS = {"user": "[INST]", "assistant": "[/INST]", "system": "<<SYS>>"}
 START, END, NEXT = "<s>", "</s>", "[NEXT]"
@@ -56,21 +58,19 @@ def format_conversations(rows: DataFrame) -> DataFrame:
         )
 
     pieces = turns.select("conv_id", F.transform("turns", piece).alias("pieces"))
-    none = F.array().cast("array<struct<start:int,length:int>>")
+    sizes = F.transform("pieces", lambda p: F.length(p["before"]) + F.length(p["text"]) + F.length(p["after"]))
 
-    def mask(state: Column, p: Column) -> Column:
-        start = state["at"] + F.length(p["before"])
-        size = F.length(p["text"])
-        span = F.array(F.struct(start.alias("start"), size.alias("length")))
-        return F.struct(
-            (start + size + F.length(p["after"])).alias("at"),
-            F.when(p["learn"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"),
-        )
+    def learned(ends: Column) -> Column:
+        def place(p: Column, k: Column) -> Column:
+            start = F.lit(len(START)) + F.get(ends, k) - F.length(p["after"]) - F.length(p["text"])
+            return F.when(p["learn"], F.struct(start.alias("start"), F.length(p["text"]).alias("length")))
+
+        return F.array_compact(F.transform("pieces", place))
 
     return pieces.select(
         "conv_id",
         F.concat(F.lit(START), F.array_join(F.transform("pieces", lambda p: F.concat(p["before"], p["text"], p["after"])), "")).alias("formatted"),
-        F.aggregate("pieces", F.struct(F.lit(len(START)).alias("at"), none.alias("spans")), mask, lambda s: s["spans"]).alias("loss"),
+let(running(sizes, lambda a, b: a + b), learned).alias("loss"),
     )
 
 

@@ -41,10 +41,15 @@ def spans_of(text: str) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
+    # Both lists are in order of start, so one walk finds what overlaps.
+    others = sorted((start, end) for _, start, end in found)
+    at = reach = 0
     for m in RANDOM.finditer(text):
+        while at < len(others) and others[at][0] < m.end():
+            reach = max(reach, others[at][1])
+            at += 1
         word = m[0]
-        mixed = any(c.isdigit() for c in word) and any(c.islower() for c in word) and any(c.isupper() for c in word)
-        if mixed and not any(s < m.end() and m.start() < e for _, s, e in found):
+        if reach <= m.start() and any(map(str.isdigit, word)) and any(map(str.islower, word)) and any(map(str.isupper, word)):
             found.append(("key", *m.span()))
     return found
 
@@ -60,7 +65,8 @@ def link_credentials(docs: DataFrame, reach: int = 300) -> DataFrame:
 
     Base spans always count. A weak key counts when a user, an access
     identifier or an endpoint begins within ``reach`` characters of it; a user
-    or an endpoint counts when a secret does. The scope is the document: an
+    counts when a secret does, and so does an endpoint, unless the secret is a bare
+    hexadecimal string, which near a web address is mostly a commit or checksum. The scope is the document: an
     ordered range window joins each part with the interval around it, so no
     pairs are made. Null and empty texts have no spans; rows that repeat a
     ``doc_id`` are reported once, with the distinct spans of all.
@@ -69,12 +75,14 @@ def link_credentials(docs: DataFrame, reach: int = 300) -> DataFrame:
     parts = parts.select("doc_id", F.explode_outer("found").alias("p")).select("doc_id", "p.*").distinct()
     near = Window.partitionBy("doc_id").orderBy("start").rangeBetween(-reach, reach)
     is_secret = F.col("kind").isin("assign", "hex", "key")
+    is_named = F.col("kind").isin("assign", "key")
     is_owner = F.col("kind").isin("access", "user", "endpoint")
-    linked = parts.withColumns({"secrets": F.count_if(is_secret).over(near), "owners": F.count_if(is_owner).over(near)})
+    linked = parts.withColumns({"secrets": F.count_if(is_secret).over(near), "named": F.count_if(is_named).over(near), "owners": F.count_if(is_owner).over(near)})
     counts = (
         F.col("kind").isin(*BASE_KINDS)
         | ((F.col("kind") == "key") & (F.col("owners") > 0))
-        | (F.col("kind").isin("user", "endpoint") & (F.col("secrets") > 0))
+        | ((F.col("kind") == "user") & (F.col("secrets") > 0))
+        | ((F.col("kind") == "endpoint") & (F.col("named") > 0))
     )
     rank = F.array_position(F.array(*map(F.lit, [*BASE_KINDS, "key", "user", "endpoint"])), F.col("kind"))
     span = F.struct("start", rank.alias("rank"), "kind", "end")

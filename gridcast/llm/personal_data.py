@@ -16,7 +16,7 @@ from math import log, prod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.text import stored, table
+from gridcast.llm.text import let, running, stored, table
 
 LOCAL = "[A-Za-z0-9._%+-]"
 #: Patterns that count by themselves. Possessive quantifiers keep long runs linear.
@@ -86,27 +86,29 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
     def vote(yes: Column, no: Column) -> Column:
         return F.when(no, F.lit(-1)).when(yes, F.lit(1)).otherwise(F.lit(0))
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
+    def span(pair: Column, end: Column) -> Column:
         match = pair["match"]
         before = F.right(pair["gap"], F.lit(40))
         valid = _valid(kind, match)
         distinct = F.size(F.array_distinct(F.split(_digits(match), "")))
-        span = F.struct(
-            start.alias("start"),
+        found = F.struct(
+            (end - F.length(match)).alias("start"),
             F.lit(KINDS.index(kind)).alias("rank"),
-            (start + F.length(match)).alias("end"),
+            end.alias("end"),
             vote(valid & (distinct >= 4), ~valid | (distinct == 1)).alias("form"),
             vote(match.rlike(KNOWN[kind]), match.rlike(RESERVED)).alias("lists"),
             vote(before.rlike(FOR_CUES), before.rlike(AGAINST_CUES)).alias("context"),
             F.least(F.lit(5), F.floor(F.length(match) / 6)).cast("int").alias("size"),
         )
-        counts = valid if kind in BASE_PATTERNS else F.lit(True)
-        return F.struct((start + F.length(match)).alias("at"), F.when(counts, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+        return F.when(valid, found) if kind in BASE_PATTERNS else found
+
+    def placed(pairs: Column) -> Column:
+        ends = running(F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["match"])), lambda a, b: a + b)
+        return let(ends, lambda ends: F.array_compact(F.transform(pairs, lambda p, k: span(p, F.get(ends, k)))))
 
     fields = ["start", "rank", "end", "form", "lists", "context", "size"]
     none = F.array().cast(f"array<struct<{','.join(f + ':int' for f in fields)}>>")
-    places = F.aggregate(F.filter(pairs, lambda p: p["match"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
+    places = let(F.filter(pairs, lambda p: p["match"].isNotNull()), placed)
     some = text.rlike(pattern)
     return F.when(F.contains(text, F.lit(NEEDS[kind])) & some if kind in NEEDS else some, places).otherwise(none)
 
@@ -183,13 +185,22 @@ def personal_spans(docs: DataFrame, least: float = 0.5) -> DataFrame:
                 score += F.when(span[name] == value, F.lit(weight)).otherwise(F.lit(0.0))
         return score >= log(least / (1 - least))
 
-    found = found.select("doc_id", "found", F.filter("found", lambda s: s["rank"] < len(BASE_PATTERNS)).alias("sure"))
+    def sure(span: Column) -> Column:
+        return span["rank"] < len(BASE_PATTERNS)
+
+    # How far sure spans reach that begin no later, and where the next ones begin: found spans are in order of start.
+    reach = running(F.transform("found", lambda s: F.when(sure(s), s["end"]).otherwise(F.lit(-1))), F.greatest)
+    later = running(F.reverse(F.transform("found", lambda s: F.when(sure(s), s["start"]).otherwise(F.lit(2**31 - 1)))), F.least)
+
+    def keep(bounds: Column) -> Column:
+        def kept(span: Column, k: Column) -> Column:
+            covered = (F.get(bounds["reach"], k) > span["start"]) | (F.get(bounds["later"], k) < span["end"])
+            return sure(span) | (probable(span) & ~covered)
 
-    def covered(span: Column) -> Column:
-        return F.exists("sure", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+        return F.filter("found", kept)
 
-    keep = F.filter("found", lambda s: (s["rank"] < len(BASE_PATTERNS)) | (probable(s) & ~covered(s)))
-    return found.select("doc_id", keep.alias("spans"))
+    spans = let(F.struct(reach.alias("reach"), F.reverse(later).alias("later")), keep)
+    return found.select("doc_id", spans.alias("spans"))
 
 
 def personal_data(spark: SparkSession, base: str) -> DataFrame:

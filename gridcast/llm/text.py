@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,42 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used.
+
+    A column that only a lambda function reads may be computed anew for each
+    element, because the optimizer moves it there; an argument is not.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of each value and all before it, such as running sums.
+
+    ``combine`` must be associative. The values are taken in blocks of about the
+    root of their number, because each step copies the array that it adds to.
+    """
+
+    def scan(block: Column) -> Column:
+        first = F.slice(block, 1, 1)
+        return F.aggregate(F.slice(block, 2, F.greatest(F.size(block), F.lit(1))), first, lambda done, v: F.array_append(done, combine(F.element_at(done, -1), v)))
+
+    def joined(all_values: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(all_values))).cast("int")
+        starts = F.sequence(F.lit(1), F.size(all_values), width)
+        blocks = F.transform(starts, lambda start: scan(F.slice(all_values, start, width)))
+
+        def shifted(scanned: Column) -> Column:
+            def shift(ends: Column) -> Column:
+                return F.flatten(F.transform(scanned, lambda block, k: F.when(k == 0, block).otherwise(F.transform(block, lambda v: combine(F.get(ends, k - 1), v)))))
+
+            return let(scan(F.transform(scanned, lambda block: F.element_at(block, -1))), shift)
+
+        return let(blocks, shifted)
+
+    return let(values, lambda v: F.when(F.size(v) > 0, joined(v)).otherwise(v))
+
+
 class Scratch:
     """Stored tables of one step, in a folder of their own that goes when the step is over.
 
