@@ -197,7 +197,35 @@ _CIRCUIT_FEATURES = """cf AS (
 
 CIRCUIT_FEATURES = "WITH " + ",\n".join([SCHED, _LOOKUP, _MARKERS, _CIRCUIT_FEATURES]) + "\nSELECT * FROM cf"
 
+RACE_READINESS = with_base(_QUALI, _LAPS, _CLEAN, _CUT, _PACE, _LOOKUP, _MARKERS) + f""",
+facts AS (
+  SELECT s.series_id, s.year, s.round,
+    (SELECT count(DISTINCT driver_abbr) FROM q WHERE ({_RACE}) = (s.series_id, s.year, s.round)) AS entrants,
+    (SELECT count(DISTINCT driver_abbr) FROM q WHERE ({_RACE}) = (s.series_id, s.year, s.round)
+      AND coalesce(q1_s, q2_s, q3_s) IS NULL) AS without_time,
+    (SELECT count(DISTINCT driver_abbr) FROM q WHERE ({_RACE}) = (s.series_id, s.year, s.round)
+      AND ({_RACE}, driver_abbr) NOT IN (SELECT ({_RACE}, driver_abbr) FROM pace)) AS without_pace,
+    (SELECT count(position) FROM q WHERE ({_RACE}) = (s.series_id, s.year, s.round)) > 0 AS can_forecast,
+    (s.series_id, s.year, s.round) IN (SELECT ({_RACE}) FROM completed) AS can_train,
+    (s.series_id, s.year, s.round) IN (SELECT ({_RACE}) FROM sr WHERE session = 'R') AS raced,
+    (s.series_id, s.year, s.round) IN (SELECT ({_RACE}) FROM sr WHERE session = 'R' AND position = 1) AS won,
+    (s.series_id, s.year, s.round) IN (SELECT ({_RACE}) FROM sr WHERE session = 'S') AS sprinted,
+    (s.series_id, s.year, s.round) IN (SELECT ({_RACE}) FROM wx WHERE session = 'Q') AS sampled,
+    (s.series_id, s.year, s.round) IN (SELECT ({_RACE}) FROM pace) AS practised,
+    (s.series_id, s.year, s.round) IN (SELECT ({_RACE}) FROM geo WHERE track_length_km IS NOT NULL) AS measured,
+    (s.series_id, s.year, s.round) IN (SELECT ({_RACE}) FROM lk WHERE matched) AS known,
+    s.event_format LIKE 'sprint%' AS sprint
+  FROM sched s WHERE s.round > 0 AND s.event_format <> 'testing')
+SELECT {_RACE}, can_train, can_forecast, entrants, without_time, without_pace,
+  list_filter([
+    CASE WHEN NOT known THEN 'circuit' END, CASE WHEN NOT measured THEN 'geometry' END,
+    CASE WHEN NOT practised THEN 'practice' END, CASE WHEN entrants = 0 THEN 'qualifying' END,
+    CASE WHEN NOT raced THEN 'result' END, CASE WHEN sprint AND NOT sprinted THEN 'sprint' END,
+    CASE WHEN NOT sampled THEN 'weather' END, CASE WHEN raced AND NOT won THEN 'winner' END], lambda x: x IS NOT NULL) AS missing
+FROM facts"""
+
 SQL = {
+    "race_readiness": RACE_READINESS,
     "completed_events": COMPLETED_EVENTS,
     "race_winner": RACE_WINNER,
     "join_qualifying": JOIN_QUALIFYING,

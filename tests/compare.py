@@ -27,8 +27,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if hasattr(v, "item"):
-        v = v.item()
+    if hasattr(v, "tolist"):  # a number or an array
+        v = v.tolist()
     return v
 
 

@@ -1,6 +1,6 @@
 """The jobs under test, by query name (the library's own table of jobs)."""
 
-from gridcast.plans import features, history, ledger, models, predict, results, scoring, sessions
+from gridcast.plans import features, history, ledger, models, predict, readiness, results, scoring, sessions
 from gridcast.streaming import ledger_stream
 
 JOBS = {
@@ -34,6 +34,7 @@ JOBS = {
     "weather_summary": sessions.weather_summary,
     "circuit_geometry": sessions.circuit_geometry,
     "circuit_lookup": sessions.circuit_lookup,
+    "race_readiness": readiness.race_readiness,
     "circuit_features": sessions.circuit_features,
     "results_table": results.results_table,
     "scan_results_csv": results.scan_results_csv,
