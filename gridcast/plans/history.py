@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcast import RACE
 from gridcast.operators import history as h
-from gridcast.operators import sessions
+from gridcast.operators import sessions, strength
 from gridcast.plans.base import RaceData
 
 KEY = RACE + ["driver_abbr"]
@@ -104,3 +104,9 @@ def driver_form(spark: SparkSession, base: str) -> DataFrame:
         "driver_champ_points",
         "driver_champ_pos",
     )
+
+
+def driver_team_strength(spark: SparkSession, base: str) -> DataFrame:
+    """How strong each driver is and how strong each team's car, from who
+    finished ahead of whom in every completed race."""
+    return strength.driver_team_strength(RaceData(spark, base).completed_race_rows)
