@@ -2,6 +2,10 @@
 acceptance bars on later, unseen seasons, and a saved bundle scores exactly
 as the fitted one."""
 
+import glob
+import time
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +13,7 @@ from gridcast.operators import boosting, models, network, probability, sampling
 from gridcast.plans import models as jobs
 from gridcast.plans import replay, scoring, tuning
 from gridcast.schemas import FEATURES
+from gridcast.session import checkpoint_dir
 from gridcast.sources.bundle import Part, load_bundle, save_bundle
 
 
@@ -183,3 +188,25 @@ def test_auc_counts_every_pair(spark):
     df = spark.createDataFrame(list(zip(values, labels)), "p_win double, is_winner int")
     pairs = [(p > n) + (p == n) / 2 for p, a in zip(values, labels) if a for n, b in zip(values, labels) if not b]
     assert _auc(df) == pytest.approx(sum(pairs) / len(pairs), abs=1e-12)
+
+
+def test_sums_are_exchanged_quickly_and_leave_no_files(spark, planted):
+    settings = boosting.TreeSettings(trees=40, max_depth=3, min_split_gain=0.0)
+    started = time.monotonic()
+    boosting.fit_trees(planted, ["x", "noise"], ["id"], settings=settings, tasks=2)
+    assert time.monotonic() - started < 60  # 120 exchanges; one barrier each would take two minutes
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    assert not glob.glob(f"{folder}/gridcast/sums-*/*")
+
+
+def test_joint_counts_equal_single_ones():
+    rng = np.random.default_rng(5)
+    cuts = [np.arange(size - 1.0) for size in (3, 64, 5, 2)]
+    codes = np.stack([rng.integers(0, len(cut) + 1, 20_000) for cut in cuts]).astype(np.uint8)
+    binned, rows = boosting.Binned(codes, cuts), np.arange(0, 20_000, 3)
+    node, part = rng.integers(0, 4, len(rows)), rng.integers(-9, 9, len(rows)).astype(float)
+    found = binned.histograms(np.array([0, 1, 3]), [part], 4, node, rows)
+    expected = np.zeros((4, 3, boosting.BINS))
+    for k, feature in enumerate((0, 1, 3)):
+        np.add.at(expected, (node, k, codes[feature][rows]), part)
+    assert len(binned.groups) < len(cuts) and (found[0] == expected).all()
