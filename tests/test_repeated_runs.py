@@ -11,6 +11,7 @@ from gridcast.plans.ledger import read_ledger, stored_ledger, upsert
 from gridcast.sources import catalog
 from gridcast.sources.exports import read_export
 from gridcast.sources.landed import read_landed
+from gridcast.sources.tables import CSV_OPTIONS
 from gridcast.streaming import ledger_stream, request_stream
 
 RACE = "series_id int, year int, round int"
@@ -123,3 +124,12 @@ def test_probability_tables_per_race(spark, sf0001, tmp_path):
     predict.probability_table(spark, sf0001, out=str(tmp_path / "p"))
     races = table.select("series_id", "year", "round").distinct().count()
     assert len(list((tmp_path / "p" / "version=00000002").rglob("*.csv"))) == races
+
+
+def test_each_race_has_a_headed_table_in_rank_order(spark, sf0001, tmp_path):
+    table = predict.probability_table(spark, sf0001, as_of="2026-01-01T00:00:00+00:00", out=str(tmp_path / "p"))
+    stored = spark.read.schema(table.schema).options(**CSV_OPTIONS).csv(str(tmp_path / "p" / "version=00000001"))
+    assert rows(stored.select(table.columns)) == rows(table)
+    text = next((tmp_path / "p").rglob("*.csv")).read_text().splitlines()
+    assert text[0] == "rank,event_name,driver,gbt_prob,mlp_prob,saved_at"
+    assert [int(line.split(",")[0]) for line in text[1:]] == list(range(1, len(text)))
