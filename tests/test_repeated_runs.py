@@ -8,7 +8,7 @@ from gridcast.plans import predict
 from gridcast.plans import ledger as ledger_jobs
 from gridcast.plans.base import RaceData
 from gridcast.plans.ledger import read_ledger, stored_ledger, upsert
-from gridcast.sources import catalog
+from gridcast.sources import catalog, landed
 from gridcast.sources.exports import read_export
 from gridcast.sources.landed import read_landed
 from gridcast.sources.tables import CSV_OPTIONS
@@ -133,3 +133,10 @@ def test_each_race_has_a_headed_table_in_rank_order(spark, sf0001, tmp_path):
     text = next((tmp_path / "p").rglob("*.csv")).read_text().splitlines()
     assert text[0] == "rank,event_name,driver,gbt_prob,mlp_prob,saved_at"
     assert [int(line.split(",")[0]) for line in text[1:]] == list(range(1, len(text)))
+
+
+def test_large_tables_get_more_partitions(spark, sf0001, monkeypatch):
+    usual = rows(read_landed(spark, sf0001, "laps"))
+    monkeypatch.setattr(landed, "BYTES_A_PARTITION", 1000)
+    laps = read_landed(spark, sf0001, "laps")
+    assert laps.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism and rows(laps) == usual
