@@ -210,3 +210,13 @@ def test_joint_counts_equal_single_ones():
     for k, feature in enumerate((0, 1, 3)):
         np.add.at(expected, (node, k, codes[feature][rows]), part)
     assert len(binned.groups) < len(cuts) and (found[0] == expected).all()
+
+
+def test_importance_moves_the_shuffled_copies_once(spark, planted, monkeypatch):
+    settings = boosting.TreeSettings(trees=3, max_depth=2)
+    fitted, scored = boosting.fit_trees(planted, ["x", "noise"], ["id"], settings=settings), []
+    auc = models.roc_auc
+    monkeypatch.setattr(models, "roc_auc", lambda rows: scored.append(rows) or auc(rows))
+    found = dict(map(tuple, models.permutation_importance(fitted, planted, ["id"]).collect()))
+    assert found["x"] > 0.2 > abs(found["noise"])
+    assert scored[-1]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
