@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import boosting, models, network, probability, sampling
 from gridcast.plans import models as jobs
-from gridcast.plans import replay, scoring, tuning
+from gridcast.plans import replay, results, scoring, tuning
 from gridcast.schemas import FEATURES
 from gridcast.session import checkpoint_dir
 from gridcast.sources.bundle import Part, load_bundle, save_bundle
@@ -220,3 +220,10 @@ def test_importance_moves_the_shuffled_copies_once(spark, planted, monkeypatch):
     found = dict(map(tuple, models.permutation_importance(fitted, planted, ["id"]).collect()))
     assert found["x"] > 0.2 > abs(found["noise"])
     assert scored[-1]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_forecasts_do_not_read_the_laps_again(spark, sf0001):
+    t = jobs.Training(spark, sf0001)
+    assert not any("laps.parquet" in name for name in jobs.live_rows(t).inputFiles())
+    assert not any("laps.parquet" in name for name in results.build_snapshot(t.data).inputFiles())
+    assert "lap_start_date" not in t.data.landed.laps.columns
