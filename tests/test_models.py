@@ -227,3 +227,14 @@ def test_forecasts_do_not_read_the_laps_again(spark, sf0001):
     assert not any("laps.parquet" in name for name in jobs.live_rows(t).inputFiles())
     assert not any("laps.parquet" in name for name in results.build_snapshot(t.data).inputFiles())
     assert "lap_start_date" not in t.data.landed.laps.columns
+
+
+def test_gradients_are_worked_out_in_the_precision_of_the_rows(monkeypatch):
+    rng, seen = np.random.default_rng(3), []
+    layers = [rng.normal(size=shape) for shape in ((4, 5), (6, 5), (6, 1))]
+    x, label, weight = rng.normal(size=(3000, 3)), rng.integers(0, 2, 3000).astype(float), np.ones(3000)
+    forward = network._forward
+    monkeypatch.setattr(network, "_forward", lambda w, rows: seen.append(forward(w, rows)) or seen[-1])
+    double, single = [network._gradient(layers, x.astype(kind), label, weight, np.arange(3000)) for kind in (float, np.float32)]
+    assert seen[-1][0].dtype == np.float32 and all(part.dtype == np.float32 for part in seen[-1][1])
+    assert double.dtype == single.dtype == float and np.allclose(double, single, rtol=1e-4, atol=1e-2)
