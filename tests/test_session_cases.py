@@ -35,6 +35,15 @@ def test_duration_text(spark):
     assert got == [81.345, None, None, None, 86400.5]
 
 
+def test_common_durations_are_matched_once(spark):
+    # Made up for the test: the largest and finest durations on both sides of the short form.
+    texts = ["99999 days 99:59:59.999999", "100000 days 00:00:00.000001", "0 days 00:00:01.0000005", "0 days 00:60:00"]
+    got = [r[0] for r in spark.createDataFrame([(text,) for text in texts], "d string").select(duration_seconds("d")).collect()]
+    assert got == [8640273599.999999, 8640000000.000001, 1.000001, None]
+    common = str(duration_seconds("d")).split(" WHEN ")[1]
+    assert "rlike" in common.lower() and "regexp_extract" not in common.lower()
+
+
 def test_long_run_pace(spark):
     rows = [lap("FP2", "AAA", i, s) for i, s in enumerate([80, 82, 95])]
     rows += [lap("FP2", "BBB", i, s) for i, s in enumerate([81, 83, 84])]
