@@ -4,6 +4,7 @@ as the fitted one."""
 
 import glob
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -212,6 +213,24 @@ def test_joint_counts_equal_single_ones():
     assert len(binned.groups) < len(cuts) and (found[0] == expected).all()
 
 
+def test_small_nodes_are_counted_without_joint_cells():
+    rng = np.random.default_rng(6)
+    cuts = [np.arange(size - 1.0) for size in (3, 40, 5, 6)]
+    codes = np.stack([rng.integers(0, len(cut) + 1, 60_000) for cut in cuts]).astype(np.uint8)
+    binned, rows = boosting.Binned(codes, cuts), np.arange(0, 60_000, 60)
+    node, parts = rng.integers(0, 64, len(rows)), rng.integers(-9, 9, (2, len(rows))).astype(float)
+    tracemalloc.start()
+    found = binned.histograms(np.arange(4), parts, 64, node, rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    expected = np.zeros((2, 64, 4, boosting.BINS))
+    for k, part in enumerate(parts):
+        for feature in range(4):
+            np.add.at(expected[k], (node, feature, codes[feature][rows]), part)
+    assert len(binned.groups) == 1 and (found == expected).all()
+    assert peak < 3 * found.nbytes  # joint cells of 1,000 rows in 64 nodes would take more
+
+
 def test_importance_moves_the_shuffled_copies_once(spark, planted, monkeypatch):
     settings = boosting.TreeSettings(trees=3, max_depth=2)
     fitted, scored = boosting.fit_trees(planted, ["x", "noise"], ["id"], settings=settings), []
