@@ -191,6 +191,18 @@ def test_auc_counts_every_pair(spark):
     assert _auc(df) == pytest.approx(sum(pairs) / len(pairs), abs=1e-12)
 
 
+def test_auc_works_out_each_score_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def chance(k):
+        seen.add(1)
+        return k / 100
+
+    rows = spark.range(100).select(F.lit("m").alias("model"), chance("id").alias("score"), (F.col("id") % 3 == 0).cast("int").alias("label"))
+    assert probability.roc_auc(rows).first()["positives"] == 34 and seen.value == 100
+
+
 def test_sums_are_exchanged_quickly_and_leave_no_files(spark, planted):
     settings = boosting.TreeSettings(trees=40, max_depth=3, min_split_gain=0.0)
     started = time.monotonic()
