@@ -5,6 +5,7 @@ as the fitted one."""
 import glob
 import time
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -203,6 +204,21 @@ def test_auc_works_out_each_score_once(spark):
     assert probability.roc_auc(rows).first()["positives"] == 34 and seen.value == 100
 
 
+def test_temperature_search_reads_stored_scores(spark, monkeypatch):
+    # Rows made up for the test: the driver on the first grid position wins.
+    rows = spark.range(600).select(
+        F.lit(1).alias("series_id"), F.lit(2020).alias("year"), F.floor(F.col("id") / 10).cast("int").alias("round"),
+        F.concat(F.lit("D"), F.col("id") % 10).alias("driver_abbr"), F.lit("c").alias("circuit"), F.lit("t").alias("team"),
+        *[(F.col("id") % 10 if name == "grid_position" else F.lit(0)).cast("double").alias(name) for name in FEATURES],
+        (F.col("id") % 10 == 0).cast("int").alias("is_winner"), F.lit(1.0).alias("weight"),
+    )
+    found, fit = [], jobs.calibration.fit_temperature
+    monkeypatch.setattr(jobs.calibration, "fit_temperature", lambda scored: found.append(scored) or fit(scored))
+    training = SimpleNamespace(train=rows, vocabulary=jobs.vocabulary_of(rows))
+    part = jobs.fit_part(training, "gbt", settings=boosting.TreeSettings(trees=3, max_depth=2))
+    assert part.temperature > 0 and "EvalPython" not in found[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sums_are_exchanged_quickly_and_leave_no_files(spark, planted):
     settings = boosting.TreeSettings(trees=40, max_depth=3, min_split_gain=0.0)
     started = time.monotonic()
