@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.scalars import duration_seconds
 from gridcast.operators import circuits, encoding, practice, sessions, weather
+from gridcast.plans.base import RaceData
 
 LAP_SCHEMA = (
     "series_id int, year int, round int, session string, driver_abbr string, lap_number int, "
@@ -63,6 +64,11 @@ def test_relaxed_filter_is_per_session(spark):
     assert got == {"AAA": (None, 0.0)}
 
 
+def test_pit_laps_leave_before_the_laps_are_shuffled(spark, sf0001):
+    plan = RaceData(spark, sf0001).kept_laps._jdf.queryExecution().executedPlan().toString()
+    assert "RLIKE(pit_in_time" in plan.split("Exchange hashpartitioning")[-1]
+
+
 def test_fp1_fallback_only_without_fp2_and_fp3(spark):
     only_fp1 = [lap("FP1", "AAA", 1, 80), lap("FP1", "BBB", 1, 80.5)]
     got = pace_of(spark, only_fp1)
