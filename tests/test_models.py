@@ -219,6 +219,13 @@ def test_temperature_search_reads_stored_scores(spark, monkeypatch):
     assert part.temperature > 0 and "EvalPython" not in found[0]._jdf.queryExecution().executedPlan().toString()
 
 
+def test_searches_read_stored_results(spark, sf0001, monkeypatch):
+    given, build = [], tuning.build_training_features
+    monkeypatch.setattr(tuning, "build_training_features", lambda results: given.append(results) or build(results))
+    tuning._rows(spark, sf0001)
+    assert not given[0].inputFiles()
+
+
 def test_sums_are_exchanged_quickly_and_leave_no_files(spark, planted):
     settings = boosting.TreeSettings(trees=40, max_depth=3, min_split_gain=0.0)
     started = time.monotonic()
